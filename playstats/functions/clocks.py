@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_TZ = "Europe/Berlin"
 
-# The epoch as a zone-less timestamp.
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    """The epoch as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def epoch_to_wall(epoch_seconds: Column | str, tz: str = DEFAULT_TZ) -> Column:
     """Epoch seconds to the wall-clock ``timestamp_ntz`` of that instant in ``tz``."""
-    utc_wall = F.timestamp_add("SECOND", _col(epoch_seconds), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", _col(epoch_seconds), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
