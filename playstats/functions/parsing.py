@@ -10,31 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by decimal digits (checked after trimming blanks).
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-# An optional minus sign followed by decimal digits.
-_MINUS_INTEGER = r"^-?[0-9]+$"
 # year-month-day hour:minute with a 4-digit year and 1- or 2-digit other fields.
 _WALL_MINUTE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}$"
 # Parse pattern that accepts both padded and unpadded fields.
 WALL_MINUTE_PATTERN = "yyyy-M-d H:m"
 
-_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _integer_ok(trimmed: Column, allow_plus: bool) -> Column:
-    pattern = _SIGNED_INTEGER if allow_plus else _MINUS_INTEGER
-    # The decimal cast cannot overflow for the digit strings that reach it (at most 38 digits
-    # are compared; longer ones are rejected by the length test first).
-    return (
-        trimmed.rlike(pattern)
-        & (F.length(trimmed) <= 21)
-        & trimmed.cast("decimal(38,0)").between(_LONG_MIN, _LONG_MAX)
-    )
+    # Spark's checked cast accepts exactly an optional sign and decimal digits within 64 bits
+    # (after trimming white space); only the plus sign needs an extra test.
+    ok = trimmed.try_cast("long").isNotNull()
+    return ok if allow_plus else ok & ~trimmed.startswith("+")
 
 
 def is_integer_text(text: Column | str, allow_plus: bool = True) -> Column:
@@ -49,7 +39,7 @@ def is_integer_text(text: Column | str, allow_plus: bool = True) -> Column:
 def parse_long(text: Column | str, allow_plus: bool = True) -> Column:
     """The trimmed text as a 64-bit integer, or NULL when it is not one."""
     t = F.trim(_col(text))
-    return F.when(_integer_ok(t, allow_plus), t.cast("decimal(38,0)").cast("long"))
+    return F.when(_integer_ok(t, allow_plus), t.try_cast("long"))
 
 
 def checked_long(text: Column | str, what: str, allow_plus: bool = True) -> Column:
@@ -58,7 +48,7 @@ def checked_long(text: Column | str, what: str, allow_plus: bool = True) -> Colu
     t = F.trim(raw)
     return (
         F.when(t.isNull(), F.lit(None).cast("long"))
-        .when(_integer_ok(t, allow_plus), t.cast("decimal(38,0)").cast("long"))
+        .when(_integer_ok(t, allow_plus), t.try_cast("long"))
         .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), raw)).cast("long"))
     )
 

@@ -180,43 +180,54 @@ def weekday_hour_matrix(
 ) -> DataFrame:
     """The 7-by-24 heatmap: one row per weekday (Monday first), columns ``h00`` to ``h23``.
 
-    All 168 cells are counted in one global aggregation (each task keeps 168 counters, so there is
-    no skew and no join), then laid out as seven rows; empty cells are 0, even with no plays.
+    Plays are counted per (weekday, hour) cell with a partial aggregation, which leaves at most
+    168 rows; those are folded into one cell map and laid out as seven rows. Empty cells are 0,
+    and all seven rows exist even with no plays. There is no join and no pivot.
     """
-    ranged = in_date_range(plays, start, end).select(
-        weekday_index("played_date").alias("wd"), hour_of_day("played_at").alias("hr")
+    cells = (
+        in_date_range(plays, start, end)
+        .groupBy(
+            (weekday_index("played_date") * 24 + hour_of_day("played_at")).alias("cell")
+        )
+        .agg(_plays().alias("n"))
     )
-    cells = [
-        F.count_if((F.col("wd") == d) & (F.col("hr") == h)).alias(f"c{d}_{h}")
-        for d in range(7)
-        for h in range(24)
-    ]
+    grid = cells.agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("m"))
+    m = F.col("m")
     rows = F.array(
         *[
             F.struct(
                 F.lit(name).alias("day_of_week"),
-                *[F.col(f"c{d}_{h}").cast("long").alias(f"h{h:02d}") for h in range(24)],
+                *[
+                    F.coalesce(m[F.lit(d * 24 + h)], F.lit(0)).cast("long").alias(f"h{h:02d}")
+                    for h in range(24)
+                ],
             )
             for d, name in enumerate(WEEKDAYS)
         ]
     )
-    return ranged.agg(*cells).select(F.inline(rows))
+    return grid.select(F.inline(rows))
 
 
 def hourly_profile(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Plays per local hour of day, all 24 hours present (0 when none)."""
-    ranged = in_date_range(plays, start, end).select(hour_of_day("played_at").alias("hr"))
-    cells = [F.count_if(F.col("hr") == h).alias(f"c{h}") for h in range(24)]
+    hours = (
+        in_date_range(plays, start, end)
+        .groupBy(hour_of_day("played_at").alias("hour"))
+        .agg(_plays().alias("n"))
+    )
+    profile = hours.agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("m"))
     rows = F.array(
         *[
             F.struct(
                 F.lit(h).cast("long").alias("hour_of_day"),
-                F.col(f"c{h}").cast("long").alias("play_count"),
+                F.coalesce(F.col("m")[F.lit(h).cast("long")], F.lit(0)).cast("long").alias(
+                    "play_count"
+                ),
             )
             for h in range(24)
         ]
     )
-    return ranged.agg(*cells).select(F.inline(rows))
+    return profile.select(F.inline(rows))
 
 
 def monthly_artist_counts(

@@ -1,27 +1,24 @@
 """Join helpers for small derived tables.
 
-A broadcast hint is given only to a side whose size has been checked: the side is first
-materialized once to the shared checkpoint folder (so later reads neither recompute it nor lose it
-with an executor), then counted. Beyond the limit the side is returned unhinted and Spark plans a
-shuffle join instead.
+A broadcast hint is given only to a side whose size has been checked: the side is computed once
+and kept (memory, spilling to disk; a lost block is recomputed from its lineage), then counted up
+to the limit. Beyond the limit the side is returned unhinted and Spark plans a shuffle join.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.sources.tables import ensure_checkpoint_dir
-
-# Rows up to which a derived side is broadcast. One row is a few dozen bytes, so the broadcast
-# stays far below the executors' memory.
+# Rows up to which a derived side is broadcast. A row of these sides is a few dozen bytes, so the
+# broadcast stays far below executor memory.
 BROADCAST_MAX_ROWS = 200_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize ``df`` and broadcast it when it has at most ``max_rows`` rows."""
-    ensure_checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    if stored.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    """Keep ``df`` and broadcast it when it has at most ``max_rows`` rows."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
