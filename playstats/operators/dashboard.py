@@ -241,6 +241,14 @@ def monthly_artist_counts(
     )
 
 
+def only_artists(df: DataFrame, artists: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``artist_name`` equals one of ``artists`` (a NULL name never matches).
+
+    ``artists`` is a short list (the leaders of a range, at most ``n`` rows), so it is broadcast.
+    """
+    return df.join(F.broadcast(artists.select("artist_name")), "artist_name", "left_semi")
+
+
 def artist_trend(
     plays: DataFrame, n: int = 5, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
@@ -249,10 +257,10 @@ def artist_trend(
     The leaders (at most ``n`` rows) are broadcast into a semi-join, so the monthly counts are
     never shuffled against them. Names match by equality: a NULL leader yields no rows.
     """
-    leaders = leading_artists(plays, n, start, end).select("artist_name")
-    return monthly_artist_counts(plays, start, end).join(
-        F.broadcast(leaders), "artist_name", "left_semi"
-    ).select("month", "artist_name", "play_count")
+    leaders = leading_artists(plays, n, start, end)
+    return only_artists(monthly_artist_counts(plays, start, end), leaders).select(
+        "month", "artist_name", "play_count"
+    )
 
 
 def monthly_plays(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:

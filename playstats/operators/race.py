@@ -17,6 +17,7 @@ from playstats.operators.dashboard import (
     artist_counts,
     in_date_range,
     monthly_artist_counts,
+    only_artists,
 )
 
 
@@ -85,9 +86,7 @@ def artist_race(
     counts are densified; the months still come from all artists.
     """
     leaders = race_leaders(plays, n, start, end)
-    monthly = monthly_artist_counts(plays, start, end).join(
-        F.broadcast(leaders), "artist_name", "left_semi"
-    )
+    monthly = only_artists(monthly_artist_counts(plays, start, end), leaders)
     return running_totals(_densify(monthly, range_months(plays, start, end)))
 
 

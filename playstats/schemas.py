@@ -37,6 +37,29 @@ LANDED_TRACK = T.StructType(
     + [f for f in TRACK.fields if f.name != "@attr"]
 )
 
+# One raw API page response ("recent tracks"); the track list is kept as JSON text.
+PAGE = T.StructType(
+    [
+        T.StructField(
+            "recenttracks",
+            T.StructType(
+                [
+                    T.StructField(
+                        "@attr",
+                        T.StructType(
+                            [
+                                T.StructField(n, T.StringType())
+                                for n in ["user", "page", "perPage", "total", "totalPages"]
+                            ]
+                        ),
+                    ),
+                    T.StructField("track", T.StringType()),
+                ]
+            ),
+        )
+    ]
+)
+
 # One element of a streaming-service export file; every field is text.
 EXPORT = T.StructType(
     [

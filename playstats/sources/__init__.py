@@ -5,18 +5,21 @@ from playstats.sources.landing import (
     read_api_pages,
     read_export_json,
     read_export_records,
+    read_page_responses,
     read_scrobble_json,
     read_scrobble_records,
 )
-from playstats.sources.tables import TableStore, path_exists, workspace_root
+from playstats.sources.tables import TableStore, materialize, path_exists, workspace_root
 
 __all__ = [
     "TableStore",
     "landing_table",
+    "materialize",
     "path_exists",
     "read_api_pages",
     "read_export_json",
     "read_export_records",
+    "read_page_responses",
     "read_scrobble_json",
     "read_scrobble_records",
     "workspace_root",

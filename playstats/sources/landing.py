@@ -52,6 +52,30 @@ def read_scrobble_json(spark: SparkSession, path: str, multiline: bool = True) -
     )
 
 
+def read_page_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Raw API page responses saved as JSON files (one response object per file, or JSON Lines).
+
+    Returns one row per response with the header texts and the track list kept as JSON text, the
+    layout of the ``api_pages`` table: ``page``, ``perPage``, ``total``, ``totalPages``, ``user``
+    and ``track``. The file name identifies the page.
+    """
+    return (
+        spark.read.schema(schemas.PAGE)
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .json(path)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("recenttracks.@attr.user").alias("user"),
+            F.col("recenttracks.@attr.page").alias("page"),
+            F.col("recenttracks.@attr.perPage").alias("perPage"),
+            F.col("recenttracks.@attr.total").alias("total"),
+            F.col("recenttracks.@attr.totalPages").alias("totalPages"),
+            F.col("recenttracks.track").alias("track"),
+        )
+    )
+
+
 def read_export_json(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Elements of export array files (a path, a glob or a list), with their file name."""
     if isinstance(paths, str):

@@ -152,3 +152,18 @@ class TableStore:
     def append_batch(self, version: str, stream: str, batch_id: int, df: DataFrame) -> None:
         """Idempotent micro-batch append: a replay of the same batch overwrites itself."""
         df.write.mode("overwrite").parquet(f"{version}/{self.batch_folder(stream, batch_id)}")
+
+
+def materialize(df: DataFrame, name: str, store: TableStore, kind: str = "table") -> DataFrame:
+    """Store a model by name and return it for later scans.
+
+    ``kind="table"`` writes a new version to ``store`` and returns the stored rows (lineage cut,
+    later scans read the files); ``kind="view"`` registers a temporary view and keeps the plan.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind != "table":
+        raise ValueError(f"kind must be 'table' or 'view', not {kind!r}")
+    store.replace(name, df)
+    return store.read(name)

@@ -65,8 +65,11 @@ def test_plan_has_no_udf_or_cartesian_product(spark, data_dir, name):
 
 
 def test_scan_prunes_columns(spark, data_dir):
+    """Ranking artists reads only the run time, the artist name and the epoch of each record."""
     df = queries.top_artists(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<artist:struct<#text:string>" in plan or "url" not in plan.split(
-        "ReadSchema"
-    )[1]
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    scrobble_scans = [line for line in schemas if "landed_at" in line]
+    assert scrobble_scans
+    for line in scrobble_scans:
+        assert "url" not in line and "album" not in line and "mbid" not in line
