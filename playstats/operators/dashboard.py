@@ -34,6 +34,11 @@ def _day(value: DateLike) -> Column:
     return F.lit(str(value)).cast("date")
 
 
+# Month partition column of stored plays; when present, ranges also filter on it so that Spark
+# prunes whole partitions before reading any file.
+PLAY_MONTH = "play_month"
+
+
 def in_date_range(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Plays with ``start <= played_date <= end``; a missing bound is the first or last day."""
     day = F.col("played_date")
@@ -42,6 +47,13 @@ def in_date_range(plays: DataFrame, start: DateLike = None, end: DateLike = None
         cond = cond & (day >= _day(start))
     if end is not None:
         cond = cond & (day <= _day(end))
+    if PLAY_MONTH in plays.columns:
+        month = F.col(PLAY_MONTH)
+        cond = cond & month.isNotNull()
+        if start is not None:
+            cond = cond & (month >= F.trunc(_day(start), "month"))
+        if end is not None:
+            cond = cond & (month <= F.trunc(_day(end), "month"))
     return plays.where(cond)
 
 

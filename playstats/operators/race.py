@@ -21,10 +21,12 @@ from playstats.operators.dashboard import (
 )
 
 
-def range_months(plays: DataFrame, start: DateLike = None, end: DateLike = None):
-    """Scalar column: the sorted array of distinct months with plays in range."""
-    months = monthly_artist_counts(plays, start, end).select("month")
-    return months.agg(F.array_sort(F.collect_set("month"))).scalar()
+def range_months(monthly: DataFrame):
+    """Scalar column: the sorted array of distinct months of per-month counts.
+
+    Taken from the aggregated counts (not from the plays), so Spark can reuse their shuffle.
+    """
+    return monthly.agg(F.array_sort(F.collect_set("month"))).scalar()
 
 
 def _densify(monthly: DataFrame, months) -> DataFrame:
@@ -45,7 +47,8 @@ def _densify(monthly: DataFrame, months) -> DataFrame:
 
 def month_artist_grid(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Every artist of the range (NULL included) against every month with plays, zero-filled."""
-    return _densify(monthly_artist_counts(plays, start, end), range_months(plays, start, end))
+    monthly = monthly_artist_counts(plays, start, end)
+    return _densify(monthly, range_months(monthly))
 
 
 def running_totals(grid: DataFrame) -> DataFrame:
@@ -85,9 +88,9 @@ def artist_race(
     Leaders are picked first (a running total peaks at the plain total), so only their monthly
     counts are densified; the months still come from all artists.
     """
+    monthly = monthly_artist_counts(plays, start, end)
     leaders = race_leaders(plays, n, start, end)
-    monthly = only_artists(monthly_artist_counts(plays, start, end), leaders)
-    return running_totals(_densify(monthly, range_months(plays, start, end)))
+    return running_totals(_densify(only_artists(monthly, leaders), range_months(monthly)))
 
 
 def race_frames(race: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats import schemas
+from playstats.functions import month_start
 from playstats.functions.clocks import DEFAULT_TZ
 from playstats.operators import summaries
 from playstats.operators.export import export_load_report
@@ -36,6 +37,8 @@ LATE_SCROBBLES = "late_scrobbles"
 TOP_ARTISTS = "top_artists"
 TOP_TRACKS = "top_tracks"
 LISTENING_DURATION = "listening_duration"
+# Partition column of the stored plays.
+PLAY_MONTH = "play_month"
 
 # The tables of a refresh, in the order they are built.
 REFRESH_TABLES = [RAW_SCROBBLES, RAW_SPOTIFY, PLAYS, TOP_ARTISTS, TOP_TRACKS, LISTENING_DURATION]
@@ -92,6 +95,27 @@ def ensure_raw_spotify(store: TableStore) -> str:
     return store.ensure(RAW_SPOTIFY, schemas.RAW_SPOTIFY)
 
 
+def with_play_month(plays: DataFrame) -> DataFrame:
+    """Adds the partition column of the stored plays: the first day of the play's month."""
+    return plays.withColumn(PLAY_MONTH, month_start("played_date"))
+
+
+def write_plays(store: TableStore, plays: DataFrame) -> str:
+    """Replace ``plays``, partitioned by month and sorted by day within each file.
+
+    Date-range queries then skip whole months at planning time and, inside a month, Parquet
+    row groups outside the range. The month column is derived, so no shuffle is needed.
+    """
+    return store.replace(
+        PLAYS, with_play_month(plays), partition_by=[PLAY_MONTH], sort_within=["played_date"]
+    )
+
+
+def read_plays(store: TableStore) -> DataFrame:
+    """The stored plays, with the month partition column that date ranges prune on."""
+    return store.read(PLAYS, schemas.PLAYS)
+
+
 def stage_plays(store: TableStore, tz: str = DEFAULT_TZ) -> str:
     """Rebuild ``plays`` from the stored raw tables."""
     plays = unify_plays(
@@ -99,12 +123,12 @@ def stage_plays(store: TableStore, tz: str = DEFAULT_TZ) -> str:
         store.read(RAW_SPOTIFY, schemas.RAW_SPOTIFY),
         tz,
     )
-    return store.replace(PLAYS, plays)
+    return write_plays(store, plays)
 
 
 def rebuild_summaries(store: TableStore) -> None:
     """Rebuild the three summary tables from ``plays``."""
-    plays = store.read(PLAYS, schemas.PLAYS)
+    plays = read_plays(store)
     store.replace(TOP_ARTISTS, summaries.artist_summary(plays))
     store.replace(TOP_TRACKS, summaries.track_summary(plays))
     store.replace(LISTENING_DURATION, summaries.daily_calendar(plays))
@@ -165,7 +189,9 @@ def publish_snapshot(store: TableStore, dest: str, names: list[str]) -> DataFram
     """Copy each table whole to ``dest``; return row counts read back from the copies."""
     target = TableStore(store.spark, dest)
     for name in names:
-        target.replace(name, store.read(name))
+        df = store.read(name)
+        partitioned = [PLAY_MONTH] if PLAY_MONTH in df.columns else None
+        target.replace(name, df, partition_by=partitioned)
     return table_counts(target, names)
 
 
@@ -212,10 +238,12 @@ __all__ = [
     "load_export",
     "load_scrobbles",
     "publish_snapshot",
+    "read_plays",
     "read_snapshot",
     "rebuild_scrobbles",
     "refresh",
     "stage_plays",
     "stored_mark",
     "table_counts",
+    "write_plays",
 ]

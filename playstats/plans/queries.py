@@ -307,7 +307,7 @@ def stage_plays(spark: SparkSession, root: str) -> DataFrame:
     jobs.load_scrobbles(store, read_scrobble_records(spark, root), quarantine=False)
     jobs.load_export(store, read_export_records(spark, root))
     jobs.stage_plays(store)
-    return store.read(jobs.PLAYS, schemas.PLAYS)
+    return jobs.read_plays(store).select(*schemas.PLAYS.fieldNames())
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:

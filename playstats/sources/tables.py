@@ -6,11 +6,15 @@ complete version:
 
 * **replace** writes a new version beside the current one and commits it at the end; a failed
   replace leaves the previous version current and untouched;
-* **append** adds a sub-folder of Parquet files to the current version (creating the table when it
-  is absent);
-* **micro-batch append** writes to a sub-folder named by the stream and batch id with overwrite
+* **append** adds a data folder to the current version (creating the table when it is absent);
+* **micro-batch append** writes to a data folder named by the stream and batch id with overwrite
   mode, so a replayed batch replaces its own earlier attempt instead of duplicating it.
 
+Data folders are named ``load=<tag>`` so that Spark's partition discovery reads a version as one
+table; a table may be further partitioned (for example ``plays`` by month), and then filters on
+the partition column prune whole folders at planning time. Writes may sort rows within each task
+so that Parquet row-group statistics let range filters skip data inside the files too.
+
 Nothing here deletes data: old versions stay until an operator removes them. Tables are addressed
 by path, never through the session catalog, so any session sees them.
 """
@@ -25,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _COMMITTED = "_COMMITTED"
+# Partition-style name of the data folders inside a version.
+_LOAD = "load"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -111,47 +117,98 @@ class TableStore:
     def read_version(
         self, version: str, schema: T.StructType | None = None, exclude: str | None = None
     ) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", "true")
+        """All data folders of a version (but ``exclude``), partition columns included."""
+        reader = self.spark.read.option("basePath", version)
         if schema is not None:
             reader = reader.schema(schema)
-        if exclude is None:
-            return reader.parquet(version)
         parts = [
             f"{version}/{c}"
             for c in _children(self.spark, version)
             if c != exclude and not c.startswith(("_", "."))
         ]
-        return reader.parquet(*parts) if parts else reader.parquet(version).limit(0)
-
-    def replace(self, name: str, df: DataFrame) -> str:
+        if not parts:
+            if schema is None:
+                raise FileNotFoundError(f"{version} holds no data; read it with its schema")
+            return self.spark.createDataFrame([], schema)
+        df = reader.parquet(version) if exclude is None else reader.parquet(*parts)
+        return df.drop(_LOAD)
+
+    def _write(
+        self,
+        df: DataFrame,
+        folder: str,
+        mode: str,
+        partition_by: list[str] | None,
+        sort_within: list[str] | None,
+    ) -> None:
+        if sort_within:
+            df = df.sortWithinPartitions(*(partition_by or []), *sort_within)
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+
+    def replace(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        sort_within: list[str] | None = None,
+    ) -> str:
         """Write ``df`` as a new version and make it current once it is complete."""
         version = f"{self.path(name)}/v{_stamp()}"
-        df.write.mode("errorifexists").parquet(f"{version}/a{_stamp()}")
+        self._write(df, f"{version}/{_LOAD}=a{_stamp()}", "errorifexists", partition_by, sort_within)
         _touch(self.spark, f"{version}/{_COMMITTED}")
         return version
 
-    def ensure(self, name: str, schema: T.StructType) -> str:
-        """Create an empty typed table when it does not exist; return its current version."""
+    def ensure(
+        self, name: str, schema: T.StructType, partition_by: list[str] | None = None
+    ) -> str:
+        """Create an empty typed table when it does not exist; return its current version.
+
+        An unpartitioned table gets one empty Parquet file carrying its schema. A partitioned one
+        gets an empty committed version, since every data folder of a partitioned table must be
+        partitioned; it is read with its declared schema.
+        """
         version = self.current(name)
         if version is None:
-            version = self.replace(name, self.spark.createDataFrame([], schema))
+            if partition_by:
+                version = f"{self.path(name)}/v{_stamp()}"
+                _touch(self.spark, f"{version}/{_COMMITTED}")
+            else:
+                version = self.replace(name, self.spark.createDataFrame([], schema))
         return version
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        sort_within: list[str] | None = None,
+    ) -> str:
         """Append ``df`` to the current version, creating the table when absent."""
         version = self.current(name)
         if version is None:
-            return self.replace(name, df)
-        df.write.mode("errorifexists").parquet(f"{version}/a{_stamp()}")
+            return self.replace(name, df, partition_by, sort_within)
+        self._write(df, f"{version}/{_LOAD}=a{_stamp()}", "errorifexists", partition_by, sort_within)
         return version
 
     def batch_folder(self, stream: str, batch_id: int) -> str:
-        """Sub-folder name of one micro-batch of a stream."""
-        return f"s{stream}-{batch_id:012d}"
-
-    def append_batch(self, version: str, stream: str, batch_id: int, df: DataFrame) -> None:
+        """Data folder name of one micro-batch of a stream."""
+        return f"{_LOAD}=s{stream}-{batch_id:012d}"
+
+    def append_batch(
+        self,
+        version: str,
+        stream: str,
+        batch_id: int,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        sort_within: list[str] | None = None,
+    ) -> None:
         """Idempotent micro-batch append: a replay of the same batch overwrites itself."""
-        df.write.mode("overwrite").parquet(f"{version}/{self.batch_folder(stream, batch_id)}")
+        folder = f"{version}/{self.batch_folder(stream, batch_id)}"
+        self._write(df, folder, "overwrite", partition_by, sort_within)
 
 
 def materialize(df: DataFrame, name: str, store: TableStore, kind: str = "table") -> DataFrame:

@@ -24,7 +24,7 @@ from playstats import schemas
 from playstats.functions.clocks import DEFAULT_TZ
 from playstats.operators.loading import high_water_mark, loaded_records
 from playstats.operators.staging import raw_spotify_from_records, stage_export, stage_scrobbles
-from playstats.plans.jobs import PLAYS, RAW_SCROBBLES, RAW_SPOTIFY
+from playstats.plans.jobs import PLAY_MONTH, PLAYS, RAW_SCROBBLES, RAW_SPOTIFY, with_play_month
 from playstats.sources.tables import TableStore
 
 
@@ -34,9 +34,16 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def table_stream(spark: SparkSession, store: TableStore, name: str, schema) -> DataFrame:
-    """New files of a stored table's current version, as a stream."""
-    version = store.ensure(name, schema)
+def table_stream(
+    spark: SparkSession,
+    store: TableStore,
+    name: str,
+    schema,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """New files of a stored table's current version, as a stream (data columns only; a
+    partition column, being derived, is not needed)."""
+    version = store.ensure(name, schema, partition_by)
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", "true")
@@ -116,8 +123,15 @@ def stream_plays(
     staged = api.unionByName(export)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        version = store.ensure(PLAYS, schemas.PLAYS)
-        store.append_batch(version, "plays", batch_id, batch)
+        version = store.ensure(PLAYS, schemas.PLAYS, [PLAY_MONTH])
+        store.append_batch(
+            version,
+            "plays",
+            batch_id,
+            with_play_month(batch),
+            partition_by=[PLAY_MONTH],
+            sort_within=["played_date"],
+        )
 
     return _start(staged, append, checkpoint, available_now)
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstats import schemas
 from playstats.functions import month_start, rounded_ratio
-from playstats.plans.jobs import PLAYS
+from playstats.plans.jobs import PLAY_MONTH, PLAYS
 from playstats.sources.tables import TableStore
 from playstats.streaming.ingest import table_stream
 
@@ -47,7 +47,7 @@ def stream_artist_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Plays per artist (NULL one group), kept in table ``result``."""
-    plays = table_stream(spark, store, PLAYS, schemas.PLAYS)
+    plays = table_stream(spark, store, PLAYS, schemas.PLAYS, [PLAY_MONTH])
     counts = plays.groupBy("artist_name").agg(F.count(F.lit(1)).alias("play_count"))
     return _start_complete(counts, _replace_each_trigger(store, result), checkpoint, available_now)
 
@@ -60,7 +60,7 @@ def stream_daily_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Plays per day (NULL one row), kept in table ``result``; late plays count for their day."""
-    plays = table_stream(spark, store, PLAYS, schemas.PLAYS)
+    plays = table_stream(spark, store, PLAYS, schemas.PLAYS, [PLAY_MONTH])
     counts = plays.groupBy("played_date").agg(F.count(F.lit(1)).alias("play_count"))
     return _start_complete(counts, _replace_each_trigger(store, result), checkpoint, available_now)
 
@@ -100,7 +100,7 @@ def stream_kpis(
     Distinct counts are exact: the state holds one play count per distinct artist, title, day
     and month (the same set an exact distinct count needs), and each trigger folds it into one row.
     """
-    plays = table_stream(spark, store, PLAYS, schemas.PLAYS).where(
+    plays = table_stream(spark, store, PLAYS, schemas.PLAYS, [PLAY_MONTH]).where(
         F.col("played_date").isNotNull()
     )
     keyed = plays.select(

@@ -97,3 +97,20 @@ def test_refresh_twice_changes_nothing(spark, store, tmp_path):
     }
     published = jobs.read_snapshot(spark, "plays", str(tmp_path / "nowhere"), dest)
     assert published.count() == 10
+
+
+def test_stored_plays_prune_months(spark, store, data_dir):
+    from playstats.operators import dashboard
+    from playstats.plans import queries
+
+    plays = queries.plays_from_landing(spark, f"{data_dir}/sf0.001")
+    jobs.write_plays(store, plays)
+    stored = jobs.read_plays(store)
+    ranged = dashboard.in_date_range(stored, "2024-03-10", "2024-04-20")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(play_month" in plan
+    assert "play_month" in plan and "2024-03-01" in plan
+    a = sorted(tuple(r) for r in dashboard.kpis(stored, "2024-03-10", "2024-04-20").collect())
+    b = sorted(tuple(r) for r in dashboard.kpis(plays, "2024-03-10", "2024-04-20").collect())
+    assert a == b
+    assert stored.count() == plays.count()
