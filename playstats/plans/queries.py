@@ -23,6 +23,7 @@ from playstats.operators import (
     pages,
     quality,
     race,
+    sessions,
     staging,
     summaries,
 )
@@ -153,6 +154,17 @@ def race_peaks(spark: SparkSession, root: str) -> DataFrame:
     return race.race_peaks(plays_from_landing(spark, root))
 
 
+# Sessions and streaks.
+
+
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.listening_sessions(plays_from_landing(spark, root))
+
+
+def artist_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.artist_streaks(plays_from_landing(spark, root))
+
+
 # Approximate answers.
 
 

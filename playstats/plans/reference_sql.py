@@ -490,6 +490,45 @@ STREAM_ARTIST_COUNTS = "SELECT artist_name, count(*) AS play_count FROM plays GR
 STREAM_DAILY_COUNTS = "SELECT played_date, count(*) AS play_count FROM plays GROUP BY played_date"
 STREAM_KPIS = KPIS
 
+LISTENING_SESSIONS = """
+WITH ordered AS (
+    SELECT played_at_ts, artist_name,
+           lag(played_at_ts) OVER (ORDER BY played_at_ts) AS prev
+    FROM plays WHERE played_at_ts IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(CASE WHEN prev IS NULL OR played_at_ts - prev > 1800 THEN 1 ELSE 0 END)
+                OVER (ORDER BY played_at_ts RANGE UNBOUNDED PRECEDING) AS session_id
+    FROM ordered
+)
+SELECT min(played_at_ts) AS session_start, max(played_at_ts) AS session_end, count(*) AS plays,
+       CAST(max(played_at_ts) - min(played_at_ts) AS DOUBLE) / 60.0 AS minutes,
+       count(DISTINCT artist_name) AS artists
+FROM numbered GROUP BY session_id
+"""
+
+ARTIST_STREAKS = """
+WITH days AS (
+    SELECT DISTINCT artist_name, played_date FROM plays
+    WHERE artist_name IS NOT NULL AND played_date IS NOT NULL
+),
+islands AS (
+    SELECT artist_name, played_date,
+           played_date - CAST(row_number() OVER (PARTITION BY artist_name ORDER BY played_date)
+                              AS INTEGER) AS island
+    FROM days
+),
+runs AS (
+    SELECT artist_name, count(*) AS length, min(played_date) AS streak_start,
+           max(played_date) AS streak_end
+    FROM islands GROUP BY artist_name, island
+)
+SELECT artist_name, CAST(sum(length) OVER (PARTITION BY artist_name) AS BIGINT) AS active_days,
+       length AS longest_streak, streak_start, streak_end
+FROM runs
+QUALIFY row_number() OVER (PARTITION BY artist_name ORDER BY length DESC, streak_start) = 1
+"""
+
 _USES_PAGES = {"PAGE_TOTALS", "FETCH_COMPLETENESS", "LAND_API_PAGES", "LAND_NEW_PAGE_TRACKS"}
 
 
