@@ -204,20 +204,17 @@ def weekday_hour_matrix(
         .agg(_plays().alias("n"))
     )
     grid = cells.agg(F.map_from_entries(F.collect_list(F.struct("cell", "n"))).alias("m"))
-    m = F.col("m")
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("day_of_week"),
-                *[
-                    F.coalesce(m[F.lit(d * 24 + h)], F.lit(0)).cast("long").alias(f"h{h:02d}")
-                    for h in range(24)
-                ],
-            )
-            for d, name in enumerate(WEEKDAYS)
-        ]
+    # The layout is one expression: 7 structs of 24 cells each, looked up in the cell map.
+    rows = ", ".join(
+        "struct('{}' AS day_of_week, {})".format(
+            name,
+            ", ".join(
+                f"CAST(coalesce(m[{d * 24 + h}L], 0) AS BIGINT) AS h{h:02d}" for h in range(24)
+            ),
+        )
+        for d, name in enumerate(WEEKDAYS)
     )
-    return grid.select(F.inline(rows))
+    return grid.select(F.expr(f"inline(array({rows}))"))
 
 
 def hourly_profile(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -228,18 +225,11 @@ def hourly_profile(plays: DataFrame, start: DateLike = None, end: DateLike = Non
         .agg(_plays().alias("n"))
     )
     profile = hours.agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("m"))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(h).cast("long").alias("hour_of_day"),
-                F.coalesce(F.col("m")[F.lit(h).cast("long")], F.lit(0)).cast("long").alias(
-                    "play_count"
-                ),
-            )
-            for h in range(24)
-        ]
+    rows = ", ".join(
+        f"struct({h}L AS hour_of_day, CAST(coalesce(m[{h}L], 0) AS BIGINT) AS play_count)"
+        for h in range(24)
     )
-    return profile.select(F.inline(rows))
+    return profile.select(F.expr(f"inline(array({rows}))"))
 
 
 def monthly_artist_counts(
