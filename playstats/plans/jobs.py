@@ -44,14 +44,23 @@ PLAY_MONTH = "play_month"
 REFRESH_TABLES = [RAW_SCROBBLES, RAW_SPOTIFY, PLAYS, TOP_ARTISTS, TOP_TRACKS, LISTENING_DURATION]
 
 
-def stored_mark(store: TableStore) -> int | None:
+def stored_mark(store: TableStore, exclude_prefix: str | None = None) -> int | None:
     """The largest stored ``played_at_ts``; None when the table is absent or empty.
 
-    This single value is the only thing a load brings back to the driver.
+    Each load records its own maximum next to its rows, so the mark is read from those records
+    rather than by scanning the table; only folders without one are scanned. This single value
+    is the only thing a load brings back to the driver.
     """
-    if not store.exists(RAW_SCROBBLES):
-        return None
-    return high_water_mark(store.read(RAW_SCROBBLES, schemas.RAW_SCROBBLES)).first()["mark"]
+    return store.column_max(
+        RAW_SCROBBLES, "played_at_ts", schemas.RAW_SCROBBLES, exclude_prefix
+    )
+
+
+def append_scrobbles(store: TableStore, rows: DataFrame) -> str:
+    """Append loaded rows to ``raw_scrobbles`` and record their largest ``played_at_ts``."""
+    folder = store.append(RAW_SCROBBLES, rows)
+    store.record_max(folder, "played_at_ts")
+    return folder
 
 
 def load_scrobbles(
@@ -66,7 +75,7 @@ def load_scrobbles(
     (rows per landed file) is lazy and uses the same fixed mark.
     """
     mark = stored_mark(store)
-    store.append(RAW_SCROBBLES, loaded_records(records, mark))
+    append_scrobbles(store, loaded_records(records, mark))
     if quarantine:
         store.append(LATE_SCROBBLES, late_records(records, mark))
     return load_report(records, mark)
@@ -77,7 +86,10 @@ def rebuild_scrobbles(store: TableStore, records: DataFrame) -> str:
 
     The old table stays current until the new version is complete.
     """
-    return store.replace(RAW_SCROBBLES, loaded_records(records, None))
+    version = store.replace(RAW_SCROBBLES, loaded_records(records, None))
+    for folder in store.data_folders(version):
+        store.record_max(f"{version}/{folder}", "played_at_ts")
+    return version
 
 
 def load_export(store: TableStore, export_records: DataFrame) -> DataFrame:

@@ -2,21 +2,26 @@
 
 A table is a folder ``<root>/<name>`` holding immutable *versions* ``v<stamp>-<id>``. A version
 becomes visible only once it carries a ``_COMMITTED`` marker, so a reader always sees the newest
-complete version:
+complete version. Inside a version, rows live in *data folders* written by single Spark jobs; a
+data folder counts only once Spark has marked it complete (``_SUCCESS``):
 
 * **replace** writes a new version beside the current one and commits it at the end; a failed
   replace leaves the previous version current and untouched;
 * **append** adds a data folder to the current version (creating the table when it is absent);
-* **micro-batch append** writes to a data folder named by the stream and batch id with overwrite
-  mode, so a replayed batch replaces its own earlier attempt instead of duplicating it.
+* **micro-batch append** names its data folder after the stream and batch id; a replayed batch
+  whose folder is already complete is skipped, and a retry after a failed write goes to a fresh
+  folder, so a batch lands exactly once.
+
+Nothing here deletes or overwrites data: an incomplete folder is simply never read, and old
+versions stay until an operator removes them.
 
 Data folders are named ``load=<tag>`` so that Spark's partition discovery reads a version as one
 table; a table may be further partitioned (for example ``plays`` by month), and then filters on
 the partition column prune whole folders at planning time. Writes may sort rows within each task
 so that Parquet row-group statistics let range filters skip data inside the files too.
 
-Nothing here deletes data: old versions stay until an operator removes them. Tables are addressed
-by path, never through the session catalog, so any session sees them.
+A folder can also record the maximum of a column in a small ``_MAX_<column>`` file once it is
+complete; the table's maximum is then read from these files, scanning only folders without one.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITTED = "_COMMITTED"
@@ -57,6 +63,25 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _jvm_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def _stamp() -> str:
     return f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
 
@@ -121,17 +146,20 @@ class TableStore:
         reader = self.spark.read.option("basePath", version)
         if schema is not None:
             reader = reader.schema(schema)
-        parts = [
-            f"{version}/{c}"
-            for c in _children(self.spark, version)
-            if c != exclude and not c.startswith(("_", "."))
-        ]
+        parts = [f"{version}/{c}" for c in self.data_folders(version) if c != exclude]
         if not parts:
             if schema is None:
                 raise FileNotFoundError(f"{version} holds no data; read it with its schema")
             return self.spark.createDataFrame([], schema)
-        df = reader.parquet(version) if exclude is None else reader.parquet(*parts)
-        return df.drop(_LOAD)
+        return reader.parquet(*parts).drop(_LOAD)
+
+    def data_folders(self, version: str) -> list[str]:
+        """Names of the complete data folders of a version."""
+        return [
+            c
+            for c in _children(self.spark, version)
+            if c.startswith(f"{_LOAD}=") and path_exists(self.spark, f"{version}/{c}/_SUCCESS")
+        ]
 
     def _write(
         self,
@@ -186,16 +214,26 @@ class TableStore:
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
     ) -> str:
-        """Append ``df`` to the current version, creating the table when absent."""
+        """Append ``df`` to the current version (creating the table when absent).
+
+        Returns the new data folder.
+        """
         version = self.current(name)
         if version is None:
-            return self.replace(name, df, partition_by, sort_within)
-        self._write(df, f"{version}/{_LOAD}=a{_stamp()}", "errorifexists", partition_by, sort_within)
-        return version
+            version = self.replace(name, df, partition_by, sort_within)
+            return f"{version}/{self.data_folders(version)[0]}"
+        folder = f"{version}/{_LOAD}=a{_stamp()}"
+        self._write(df, folder, "errorifexists", partition_by, sort_within)
+        return folder
+
+    def batch_prefix(self, stream: str, batch_id: int) -> str:
+        """Name prefix of the data folders of one micro-batch of a stream."""
+        return f"{_LOAD}=s{stream}-{batch_id:012d}-"
 
-    def batch_folder(self, stream: str, batch_id: int) -> str:
-        """Data folder name of one micro-batch of a stream."""
-        return f"{_LOAD}=s{stream}-{batch_id:012d}"
+    def batch_done(self, version: str, stream: str, batch_id: int) -> bool:
+        """Whether a complete data folder of this micro-batch already exists."""
+        prefix = self.batch_prefix(stream, batch_id)
+        return any(c.startswith(prefix) for c in self.data_folders(version))
 
     def append_batch(
         self,
@@ -205,10 +243,52 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
-    ) -> None:
-        """Idempotent micro-batch append: a replay of the same batch overwrites itself."""
-        folder = f"{version}/{self.batch_folder(stream, batch_id)}"
-        self._write(df, folder, "overwrite", partition_by, sort_within)
+    ) -> str | None:
+        """Exactly-once micro-batch append; returns the new folder, or None for a replay."""
+        if self.batch_done(version, stream, batch_id):
+            return None
+        folder = f"{version}/{self.batch_prefix(stream, batch_id)}{_stamp()}"
+        self._write(df, folder, "errorifexists", partition_by, sort_within)
+        return folder
+
+    def record_max(self, folder: str, column: str) -> None:
+        """Record the maximum of ``column`` over one complete data folder (reads that folder)."""
+        value = (
+            self.spark.read.parquet(folder).agg(F.max(column).cast("string")).first()[0]
+        )
+        _write_text(self.spark, f"{folder}/_MAX_{column}", "" if value is None else value)
+
+    def column_max(
+        self, name: str, column: str, schema: T.StructType, exclude_prefix: str | None = None
+    ) -> int | None:
+        """Largest non-NULL value of an integer column over the current version.
+
+        Folders that recorded their maximum are not read; the others are scanned together.
+        Folders whose name starts with ``exclude_prefix`` are left out.
+        """
+        version = self.current(name)
+        if version is None:
+            return None
+        best, unrecorded = None, []
+        for c in self.data_folders(version):
+            if exclude_prefix and c.startswith(exclude_prefix):
+                continue
+            recorded = _read_text(self.spark, f"{version}/{c}/_MAX_{column}")
+            if recorded is None:
+                unrecorded.append(f"{version}/{c}")
+            elif recorded != "":
+                best = int(recorded) if best is None else max(best, int(recorded))
+        if unrecorded:
+            scanned = (
+                self.spark.read.schema(schema)
+                .option("basePath", version)
+                .parquet(*unrecorded)
+                .agg(F.max(column))
+                .first()[0]
+            )
+            if scanned is not None:
+                best = scanned if best is None else max(best, scanned)
+        return best
 
 
 def materialize(df: DataFrame, name: str, store: TableStore, kind: str = "table") -> DataFrame:

@@ -1,10 +1,10 @@
 """Streaming ingestion: landed files in, stored tables kept current, across restarts.
 
 Each stream reads a landing folder (or a stored table) with Spark's file source, whose checkpoint
-remembers which files were consumed, and writes through ``foreachBatch`` into a sub-folder named
+remembers which files were consumed, and writes through ``foreachBatch`` into a data folder named
 by the batch id (see :class:`~playstats.sources.tables.TableStore`). A batch replayed after a
-failure overwrites its own folder, so no row is lost or repeated, and the rows land in the same
-tables the batch jobs use.
+failure is skipped when its folder is complete and written afresh otherwise, so no row is lost or
+repeated, and the rows land in the same tables the batch jobs use.
 
 * :func:`stream_scrobbles` - API record files, each run above its mark, as the batch load does;
 * :func:`stream_export` - export files, qualifying plays only;
@@ -22,9 +22,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playstats import schemas
 from playstats.functions.clocks import DEFAULT_TZ
-from playstats.operators.loading import high_water_mark, loaded_records
+from playstats.operators.loading import loaded_records
 from playstats.operators.staging import raw_spotify_from_records, stage_export, stage_scrobbles
-from playstats.plans.jobs import PLAY_MONTH, PLAYS, RAW_SCROBBLES, RAW_SPOTIFY, with_play_month
+from playstats.plans.jobs import (
+    PLAY_MONTH,
+    PLAYS,
+    RAW_SCROBBLES,
+    RAW_SPOTIFY,
+    stored_mark,
+    with_play_month,
+)
 from playstats.sources.tables import TableStore
 
 
@@ -75,10 +82,13 @@ def stream_scrobbles(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         version = store.ensure(RAW_SCROBBLES, schemas.RAW_SCROBBLES)
-        folder = store.batch_folder("scrobbles", batch_id)
-        stored = store.read_version(version, schemas.RAW_SCROBBLES, exclude=folder)
-        mark = high_water_mark(stored).first()["mark"]
-        store.append_batch(version, "scrobbles", batch_id, loaded_records(batch, mark))
+        if store.batch_done(version, "scrobbles", batch_id):
+            return
+        # The mark leaves out any incomplete earlier attempt of this same batch.
+        mark = stored_mark(store, exclude_prefix=store.batch_prefix("scrobbles", batch_id))
+        folder = store.append_batch(version, "scrobbles", batch_id, loaded_records(batch, mark))
+        if folder:
+            store.record_max(folder, "played_at_ts")
 
     return _start(records, load, checkpoint, available_now)
 

@@ -1,11 +1,14 @@
 """Stored-table jobs: incremental loads, replaces that survive failures, the refresh."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 import edge_fixture as fx
 from playstats import schemas
+from playstats.operators import loading
 from playstats.plans import jobs
 from playstats.sources import TableStore
 
@@ -114,3 +117,17 @@ def test_stored_plays_prune_months(spark, store, data_dir):
     b = sorted(tuple(r) for r in dashboard.kpis(plays, "2024-03-10", "2024-04-20").collect())
     assert a == b
     assert stored.count() == plays.count()
+
+
+def test_mark_is_read_from_recorded_maxima(spark, store):
+    jobs.load_scrobbles(store, fx.scrobble_records(spark, (1,)))
+    version = store.current(jobs.RAW_SCROBBLES)
+    folders = store.data_folders(version)
+    assert len(folders) == 1
+    recorded = Path(version.removeprefix("file:")) / folders[0] / "_MAX_played_at_ts"
+    assert recorded.read_text() == "1729992600"
+    # A folder appended without a recorded maximum is scanned instead.
+    extra = loading.loaded_records(fx.scrobble_records(spark, (2,)))
+    store.append(jobs.RAW_SCROBBLES, extra)
+    assert jobs.stored_mark(store) == 1735513200
+    assert jobs.stored_mark(store) == store.read(jobs.RAW_SCROBBLES).agg({"played_at_ts": "max"}).first()[0]
