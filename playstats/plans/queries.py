@@ -10,7 +10,6 @@ the shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats import schemas
@@ -219,8 +218,10 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, root: str) -> DataFrame:
-    plays = plays_from_landing(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return quality.reconcile_marts(plays)
+    # The plays are stored once (month-partitioned) and every summary total reads the table.
+    store = _store(spark)
+    jobs.write_plays(store, plays_from_landing(spark, root))
+    return quality.reconcile_marts(jobs.read_plays(store))
 
 
 # The export.

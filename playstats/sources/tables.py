@@ -63,6 +63,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    fs, p = _jvm_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [str(s.getPath().toString()) for s in found]
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _jvm_path(spark, path)
     out = fs.create(p, True)
@@ -154,12 +160,10 @@ class TableStore:
         return reader.parquet(*parts).drop(_LOAD)
 
     def data_folders(self, version: str) -> list[str]:
-        """Names of the complete data folders of a version."""
-        return [
-            c
-            for c in _children(self.spark, version)
-            if c.startswith(f"{_LOAD}=") and path_exists(self.spark, f"{version}/{c}/_SUCCESS")
-        ]
+        """Names of the complete data folders of a version (one listing call)."""
+        return sorted(
+            p.rsplit("/", 2)[-2] for p in _glob(self.spark, f"{version}/{_LOAD}=*/_SUCCESS")
+        )
 
     def _write(
         self,
@@ -270,10 +274,15 @@ class TableStore:
         if version is None:
             return None
         best, unrecorded = None, []
+        has_record = {
+            p.rsplit("/", 2)[-2] for p in _glob(self.spark, f"{version}/{_LOAD}=*/_MAX_{column}")
+        }
         for c in self.data_folders(version):
             if exclude_prefix and c.startswith(exclude_prefix):
                 continue
-            recorded = _read_text(self.spark, f"{version}/{c}/_MAX_{column}")
+            recorded = (
+                _read_text(self.spark, f"{version}/{c}/_MAX_{column}") if c in has_record else None
+            )
             if recorded is None:
                 unrecorded.append(f"{version}/{c}")
             elif recorded != "":
