@@ -20,14 +20,13 @@ from playstats.functions.clocks import DEFAULT_TZ
 from playstats.operators import summaries
 from playstats.operators.export import export_load_report
 from playstats.operators.loading import (
-    classify_records,
     high_water_mark,
     late_records,
     load_report,
     loaded_records,
 )
 from playstats.operators.pages import newer_page_tracks, page_tracks
-from playstats.operators.staging import RAW_SCROBBLE_COLUMNS, raw_spotify_from_records, unify_plays
+from playstats.operators.staging import raw_spotify_from_records, unify_plays
 from playstats.sources.tables import TableStore
 
 RAW_SCROBBLES = "raw_scrobbles"
@@ -242,8 +241,6 @@ def land_new_page_tracks(
 
 
 __all__ = [
-    "RAW_SCROBBLE_COLUMNS",
-    "classify_records",
     "ensure_raw_spotify",
     "land_api_pages",
     "land_new_page_tracks",

@@ -65,10 +65,6 @@ def stream_daily_counts(
     return _start_complete(counts, _replace_each_trigger(store, result), checkpoint, available_now)
 
 
-# Kinds of value whose distinct counts make up the headline numbers.
-_KINDS = ("artist", "track", "day", "month")
-
-
 def kpis_from_value_counts(values: DataFrame) -> DataFrame:
     """The headline numbers from per-(kind, value) play counts.
 

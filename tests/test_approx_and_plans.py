@@ -1,7 +1,6 @@
 """Sketch answers stay within their bounds; plans avoid Python UDFs and Cartesian products."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from playstats.operators import approx, dashboard
 from playstats.plans import queries
