@@ -164,26 +164,31 @@ def top_tracks(
 
 
 def daily_activity(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
-    """Plays and weekday name per active day; days without plays have no row."""
+    """Plays and weekday name per active day, by day; days without plays have no row."""
     return (
         in_date_range(plays, start, end)
         .groupBy("played_date")
         .agg(_plays().alias("play_count"))
         .withColumn("day_of_week", weekday_name("played_date"))
+        .orderBy("played_date")
     )
 
 
 def weekday_hour_counts(
     plays: DataFrame, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
-    """Plays per weekday name and local hour, only the cells with plays."""
+    """Plays per weekday name and local hour, only the cells with plays, by hour (at most 168
+    rows)."""
     return (
         in_date_range(plays, start, end)
         .groupBy(
+            weekday_index("played_date").alias("wd"),
             weekday_name("played_date").alias("day_of_week"),
             hour_of_day("played_at").alias("hour_of_day"),
         )
         .agg(_plays().alias("play_count"))
+        .orderBy("hour_of_day", "wd")
+        .drop("wd")
     )
 
 
@@ -254,14 +259,17 @@ def only_artists(df: DataFrame, artists: DataFrame) -> DataFrame:
 def artist_trend(
     plays: DataFrame, n: int = 5, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
-    """Monthly plays of the ``n`` leading artists; months without plays have no row.
+    """Monthly plays of the ``n`` leading artists, by month; months without a leader's plays
+    have no row for it.
 
     The leaders (at most ``n`` rows) are broadcast into a semi-join, so the monthly counts are
     never shuffled against them. Names match by equality: a NULL leader yields no rows.
     """
     leaders = leading_artists(plays, n, start, end)
-    return only_artists(monthly_artist_counts(plays, start, end), leaders).select(
-        "month", "artist_name", "play_count"
+    return (
+        only_artists(monthly_artist_counts(plays, start, end), leaders)
+        .select("month", "artist_name", "play_count")
+        .orderBy("month", "artist_name")
     )
 
 
@@ -275,6 +283,7 @@ def monthly_plays(plays: DataFrame, start: DateLike = None, end: DateLike = None
             F.count_distinct(F.col("artist_name")).alias("unique_artists"),
             F.count_distinct(F.col("track_name")).alias("unique_tracks"),
         )
+        .orderBy("month")
     )
 
 
@@ -294,6 +303,7 @@ def weekly_plays(plays: DataFrame) -> DataFrame:
             "play_count",
             "active_days",
         )
+        .orderBy("week_start")
     )
 
 

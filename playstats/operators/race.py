@@ -83,14 +83,16 @@ def race_leaders(
 def artist_race(
     plays: DataFrame, n: int = 5, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
-    """Cumulative monthly plays of the ``n`` overall leaders, over all months of the range.
+    """Cumulative monthly plays of the ``n`` overall leaders, over all months of the range,
+    by month and then running total, largest first.
 
     Leaders are picked first (a running total peaks at the plain total), so only their monthly
     counts are densified; the months still come from all artists.
     """
     monthly = monthly_artist_counts(plays, start, end)
     leaders = race_leaders(plays, n, start, end)
-    return running_totals(_densify(only_artists(monthly, leaders), range_months(monthly)))
+    race = running_totals(_densify(only_artists(monthly, leaders), range_months(monthly)))
+    return race.orderBy("month", F.desc("cumulative_plays"), "artist_name")
 
 
 def race_frames(race: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def race_frames(race: DataFrame) -> DataFrame:
         bar.cast("long").alias("bar"),
         "artist_name",
         "cumulative_plays",
-    )
+    ).orderBy("month", "bar")
 
 
 def race_peaks(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:

@@ -184,3 +184,14 @@ def test_grid_with_null_artist(spark, plays):
     assert all(r["play_count"] == 0 for r in grid if r["artist_name"] is None)
     peaks = {r["artist_name"]: r for r in race.race_peaks(with_null).collect()}
     assert peaks[None]["peak_plays"] == 0 and peaks["Alpha"]["overall_peak"] == 5
+
+
+def test_display_orders(plays):
+    days = [r["played_date"] for r in dashboard.daily_activity(plays).collect()]
+    assert days == sorted(days)
+    hours = [r["hour_of_day"] for r in dashboard.weekday_hour_counts(plays).collect()]
+    assert hours == sorted(hours)
+    trend = [r["month"] for r in dashboard.artist_trend(plays, n=3).collect()]
+    assert trend == sorted(trend)
+    race_rows = [(r["month"], -r["cumulative_plays"]) for r in race.artist_race(plays, 3).collect()]
+    assert race_rows == sorted(race_rows)
