@@ -108,3 +108,12 @@ def bad_uts_records(records: DataFrame) -> DataFrame:
 def high_water_mark(raw: DataFrame) -> DataFrame:
     """One row: ``mark``, the latest stored ``played_at_ts``; NULL when the table is empty."""
     return raw.agg(F.max("played_at_ts").cast("long").alias("mark"))
+
+
+def load_counts(df: DataFrame, by: str | list[str] | None = None) -> DataFrame:
+    """Row counts of a loaded input: per value of ``by`` (a file or batch column), or one row
+    for the whole input when ``by`` is None."""
+    if by is None:
+        return df.agg(F.count(F.lit(1)).alias("rows"))
+    keys = [by] if isinstance(by, str) else by
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))

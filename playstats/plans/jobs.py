@@ -26,7 +26,11 @@ from playstats.operators.loading import (
     loaded_records,
 )
 from playstats.operators.pages import newer_page_tracks, page_tracks
-from playstats.operators.staging import raw_spotify_from_records, unify_plays
+from playstats.operators.staging import (
+    raw_spotify_from_records,
+    stage_scrobbles,
+    unify_plays,
+)
 from playstats.sources.tables import TableStore
 
 RAW_SCROBBLES = "raw_scrobbles"
@@ -73,11 +77,18 @@ def load_scrobbles(
     records are appended to ``late_scrobbles`` when ``quarantine`` is set. The returned report
     (rows per landed file) is lazy and uses the same fixed mark.
     """
+    return load_new_scrobbles(store, records, quarantine)[1]
+
+
+def load_new_scrobbles(
+    store: TableStore, records: DataFrame, quarantine: bool = True
+) -> tuple[str, DataFrame]:
+    """:func:`load_scrobbles`, also returning the data folder the load appended."""
     mark = stored_mark(store)
-    append_scrobbles(store, loaded_records(records, mark))
+    folder = append_scrobbles(store, loaded_records(records, mark))
     if quarantine:
         store.append(LATE_SCROBBLES, late_records(records, mark))
-    return load_report(records, mark)
+    return folder, load_report(records, mark)
 
 
 def rebuild_scrobbles(store: TableStore, records: DataFrame) -> str:
@@ -122,6 +133,13 @@ def write_plays(store: TableStore, plays: DataFrame) -> str:
     )
 
 
+def append_plays(store: TableStore, staged: DataFrame) -> str:
+    """Append staged plays to the stored ``plays``, in its month partitions."""
+    return store.append(
+        PLAYS, with_play_month(staged), partition_by=[PLAY_MONTH], sort_within=["played_date"]
+    )
+
+
 def read_plays(store: TableStore) -> DataFrame:
     """The stored plays, with the month partition column that date ranges prune on."""
     return store.read(PLAYS, schemas.PLAYS)
@@ -165,6 +183,7 @@ def refresh(
     export_records: DataFrame | None = None,
     dest: str | None = None,
     tz: str = DEFAULT_TZ,
+    incremental: bool = False,
 ) -> DataFrame:
     """The daily entry point; returns the row count of every stored table.
 
@@ -172,10 +191,14 @@ def refresh(
     and the table is absent, else creating it empty), then rebuilds ``plays`` and the summaries
     and publishes all tables to ``dest`` when set. When nothing new was loaded and every table
     exists, the rebuild is skipped, so a rerun changes no table.
+
+    With ``incremental``, an existing ``plays`` is not rebuilt: only the rows this load appended
+    to ``raw_scrobbles`` are staged and appended to it, so the daily cost follows the new data
+    rather than the whole history. The result is the same table.
     """
     before = store.current(RAW_SCROBBLES)
     mark_before = stored_mark(store)
-    load_scrobbles(store, records)
+    appended, _ = load_new_scrobbles(store, records)
     spotify_created = not store.exists(RAW_SPOTIFY)
     if spotify_created:
         if export_records is not None:
@@ -189,7 +212,11 @@ def refresh(
         or not all(store.exists(t) for t in REFRESH_TABLES)
     )
     if changed:
-        stage_plays(store, tz)
+        if incremental and before is not None and not spotify_created and store.exists(PLAYS):
+            new_rows = store.spark.read.schema(schemas.RAW_SCROBBLES).parquet(appended)
+            append_plays(store, stage_scrobbles(new_rows, tz))
+        else:
+            stage_plays(store, tz)
         rebuild_summaries(store)
     if dest:
         publish_snapshot(store, dest, REFRESH_TABLES)
@@ -245,8 +272,10 @@ __all__ = [
     "land_api_pages",
     "land_new_page_tracks",
     "load_export",
+    "load_new_scrobbles",
     "load_scrobbles",
     "publish_snapshot",
+    "append_plays",
     "read_plays",
     "read_snapshot",
     "rebuild_scrobbles",

@@ -8,6 +8,7 @@ from playstats.sources.landing import (
     read_page_responses,
     read_scrobble_json,
     read_scrobble_records,
+    write_landing_json,
 )
 from playstats.sources.tables import TableStore, materialize, path_exists, workspace_root
 
@@ -23,4 +24,5 @@ __all__ = [
     "read_scrobble_json",
     "read_scrobble_records",
     "workspace_root",
+    "write_landing_json",
 ]

@@ -87,3 +87,12 @@ def read_export_json(spark: SparkSession, paths: str | Iterable[str]) -> DataFra
         .json(list(paths))
         .select(F.col("_metadata.file_name").alias("file_name"), *schemas.EXPORT.fieldNames())
     )
+
+
+def write_landing_json(records: DataFrame, path: str) -> None:
+    """Land records as JSON Lines in a new folder (fails if the folder exists).
+
+    Nested fields are written as they are, so :func:`read_scrobble_json` with
+    ``multiline=False`` reads them back unchanged.
+    """
+    records.write.mode("errorifexists").json(path)

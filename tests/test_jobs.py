@@ -131,3 +131,14 @@ def test_mark_is_read_from_recorded_maxima(spark, store):
     store.append(jobs.RAW_SCROBBLES, extra)
     assert jobs.stored_mark(store) == 1735513200
     assert jobs.stored_mark(store) == store.read(jobs.RAW_SCROBBLES).agg({"played_at_ts": "max"}).first()[0]
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, store, tmp_path):
+    jobs.refresh(store, fx.scrobble_records(spark, (1,)), fx.export_records(spark))
+    jobs.refresh(store, fx.scrobble_records(spark, (2,)), incremental=True)
+    full = TableStore(spark, str(tmp_path / "full"))
+    jobs.refresh(full, fx.scrobble_records(spark), fx.export_records(spark))
+    for name in jobs.REFRESH_TABLES:
+        a = sorted((tuple(r) for r in store.read(name).collect()), key=repr)
+        b = sorted((tuple(r) for r in full.read(name).collect()), key=repr)
+        assert a == b, name

@@ -85,3 +85,17 @@ def test_materialize(spark, tmp_path):
     assert materialize(df, "numbers", store).count() == 5
     assert materialize(df, "numbers_view", store, kind="view").count() == 5
     assert spark.table("numbers_view").count() == 5
+
+
+def test_landing_json_round_trip(spark, tmp_path):
+    import edge_fixture as fx
+    from playstats.operators.loading import load_counts
+    from playstats.sources import write_landing_json
+
+    records = fx.scrobble_records(spark)
+    write_landing_json(records, str(tmp_path / "landed"))
+    back = read_scrobble_json(spark, str(tmp_path / "landed"), multiline=False)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, records.collect()))
+    counts = {r["batch_id"]: r["rows"] for r in load_counts(back, "batch_id").collect()}
+    assert counts == {1: 6, 2: 10}
+    assert load_counts(back).first()["rows"] == 16
