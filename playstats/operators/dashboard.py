@@ -374,3 +374,43 @@ def yearly_top_artists(plays: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("position") <= k)
         .select("year", "position", "artist_name", "play_count")
     )
+
+
+def weekly_artist_rankings(plays: DataFrame, k: int = 10) -> DataFrame:
+    """Each ISO week's ``k`` most-played artists, with last week's position and the change.
+
+    ``previous_position`` is the artist's position in the week before (NULL when it was not in
+    that week's top ``k``); ``change`` is positive for a climb. Both sides of the week-to-week
+    join hold at most ``k`` rows per week, whatever the data size.
+    """
+    weekly = (
+        in_date_range(plays)
+        .groupBy(week_start("played_date").alias("week_start"), "artist_name")
+        .agg(_plays().alias("play_count"))
+    )
+    rank = F.row_number().over(
+        Window.partitionBy("week_start").orderBy(
+            F.desc("play_count"), F.asc_nulls_last("artist_name")
+        )
+    )
+    top = weekly.withColumn("position", rank.cast("long")).where(F.col("position") <= k)
+    before = top.select(
+        F.date_add("week_start", 7).alias("next_week"),
+        F.col("artist_name").alias("previous_artist"),
+        F.col("position").alias("previous_position"),
+    )
+    same = (F.col("week_start") == F.col("next_week")) & F.col("artist_name").eqNullSafe(
+        F.col("previous_artist")
+    )
+    return (
+        top.join(before, same, "left")
+        .select(
+            "week_start",
+            "position",
+            "artist_name",
+            "play_count",
+            "previous_position",
+            (F.col("previous_position") - F.col("position")).alias("change"),
+        )
+        .orderBy("week_start", "position")
+    )

@@ -130,6 +130,10 @@ def yearly_top_artists(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.yearly_top_artists(plays_from_landing(spark, root))
 
 
+def weekly_artist_rankings(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.weekly_artist_rankings(plays_from_landing(spark, root))
+
+
 # The artist race.
 
 

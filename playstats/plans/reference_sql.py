@@ -529,6 +529,25 @@ FROM runs
 QUALIFY row_number() OVER (PARTITION BY artist_name ORDER BY length DESC, streak_start) = 1
 """
 
+WEEKLY_ARTIST_RANKINGS = """
+WITH ranked AS (
+    SELECT CAST(date_trunc('week', played_date) AS DATE) AS week_start, artist_name,
+           count(*) AS play_count
+    FROM in_range GROUP BY ALL
+),
+top AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY week_start
+                                      ORDER BY play_count DESC, artist_name ASC NULLS LAST)
+                   AS BIGINT) AS position
+    FROM ranked QUALIFY position <= 10
+)
+SELECT t.week_start, t.position, t.artist_name, t.play_count,
+       p.position AS previous_position, p.position - t.position AS change
+FROM top t LEFT JOIN top p
+  ON p.week_start = t.week_start - INTERVAL 7 DAY
+ AND p.artist_name IS NOT DISTINCT FROM t.artist_name
+"""
+
 _USES_PAGES = {"PAGE_TOTALS", "FETCH_COMPLETENESS", "LAND_API_PAGES", "LAND_NEW_PAGE_TRACKS"}
 
 
