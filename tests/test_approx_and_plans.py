@@ -72,3 +72,25 @@ def test_scan_prunes_columns(spark, data_dir):
     assert scrobble_scans
     for line in scrobble_scans:
         assert "url" not in line and "album" not in line and "mbid" not in line
+
+
+def test_running_totals_never_decrease_and_end_at_totals(plays):
+    from playstats.operators import race
+
+    rows = race.cumulative_plays(plays, "2024-02-10", "2024-09-20").collect()
+    series = {}
+    for r in rows:
+        series.setdefault(r["artist_name"], []).append((r["month"], r["cumulative_plays"]))
+    totals = {
+        r["artist_name"]: r["play_count"]
+        for r in dashboard.artist_counts(
+            dashboard.in_date_range(plays, "2024-02-10", "2024-09-20")
+        ).collect()
+    }
+    months = {m for values in series.values() for m, _ in values}
+    assert len(months) == 8
+    for artist, values in series.items():
+        counts = [c for _, c in sorted(values)]
+        assert len(counts) == len(months)
+        assert counts == sorted(counts)
+        assert counts[-1] == (0 if artist is None else totals[artist])
