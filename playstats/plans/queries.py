@@ -21,6 +21,7 @@ from playstats.operators import (
     loading,
     pages,
     quality,
+    overlap,
     race,
     sessions,
     staging,
@@ -221,6 +222,10 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique(plays_from_landing(spark, root))
 
 
+def cross_source_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return overlap.cross_source_duplicates(plays_from_landing(spark, root))
+
+
 def reconcile_marts(spark: SparkSession, root: str) -> DataFrame:
     # The plays are stored once (month-partitioned) and every summary total reads the table.
     store = _store(spark)

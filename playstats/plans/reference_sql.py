@@ -548,6 +548,17 @@ FROM top t LEFT JOIN top p
  AND p.artist_name IS NOT DISTINCT FROM t.artist_name
 """
 
+CROSS_SOURCE_DUPLICATES = """
+SELECT a.artist_name, a.track_name, a.played_at_ts AS api_played_at_ts,
+       e.played_at_ts AS export_played_at_ts, e.ms_played,
+       e.played_at_ts - a.played_at_ts AS offset_seconds
+FROM plays a JOIN plays e
+  ON a.source = 'lastfm' AND e.source = 'spotify'
+ AND a.artist_name = e.artist_name AND a.track_name = e.track_name
+ AND a.played_at_ts >= e.played_at_ts - e.ms_played / 1000.0 - 60
+ AND a.played_at_ts <= e.played_at_ts + 60
+"""
+
 _USES_PAGES = {"PAGE_TOTALS", "FETCH_COMPLETENESS", "LAND_API_PAGES", "LAND_NEW_PAGE_TRACKS"}
 
 

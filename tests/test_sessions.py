@@ -61,3 +61,40 @@ def test_streaks(spark):
         "A": (6, 3, d(2024, 1, 1), d(2024, 1, 3)),
         "B": (1, 1, d(2024, 1, 5), d(2024, 1, 5)),
     }
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cross_source_duplicates_match_all_pairs(spark, data_dir, folder):
+    from playstats.operators import overlap
+
+    plays = queries.plays_from_landing(spark, f"{data_dir}/{folder}")
+    rows = plays.where("artist_name IS NOT NULL AND track_name IS NOT NULL").collect()
+    api = [r for r in rows if r["source"] == "lastfm"]
+    export = [r for r in rows if r["source"] == "spotify" and r["played_at_ts"] is not None]
+    by_key = {}
+    for a in api:
+        by_key.setdefault((a["artist_name"], a["track_name"]), []).append(a["played_at_ts"])
+    want = sorted(
+        (e["artist_name"], e["track_name"], t, e["played_at_ts"])
+        for e in export
+        for t in by_key.get((e["artist_name"], e["track_name"]), [])
+        if e["played_at_ts"] - e["ms_played"] / 1000 - 60 <= t <= e["played_at_ts"] + 60
+    )
+    got = sorted(
+        (r["artist_name"], r["track_name"], r["api_played_at_ts"], r["export_played_at_ts"])
+        for r in overlap.cross_source_duplicates(plays).collect()
+    )
+    assert got == want
+
+
+def test_cross_source_window_edges(spark):
+    # Made-up plays: an export play of 200 s ending at t=10000, and API plays around its span.
+    rows = [("A", "x", t, None, "lastfm") for t in [9739, 9740, 9800, 10060, 10061]]
+    rows += [("A", "x", 10000, 200000, "spotify"), ("A", "y", 10000, 200000, "spotify")]
+    plays = spark.createDataFrame(
+        rows, "artist_name string, track_name string, played_at_ts long, ms_played long, source string"
+    )
+    from playstats.operators import overlap
+
+    got = sorted(r["api_played_at_ts"] for r in overlap.cross_source_duplicates(plays).collect())
+    assert got == [9740, 9800, 10060]
