@@ -98,3 +98,24 @@ def test_cross_source_window_edges(spark):
 
     got = sorted(r["api_played_at_ts"] for r in overlap.cross_source_duplicates(plays).collect())
     assert got == [9740, 9800, 10060]
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 17])
+def test_sessions_with_a_hot_hour(spark, buckets):
+    # Made-up plays: a third of them packed into one hour (many sharing a second), the rest
+    # spread thinly, so bucket edges fall inside the crowded hour.
+    base = 1704067200
+    hot = [base + (i % 90) * 40 for i in range(600)]
+    thin = [base - 86400 * 3 + i * 1500 for i in range(400)] + [base + 7200 + i * 2000 for i in range(800)]
+    rows = [(t, f"a{t % 7}") for t in hot + thin]
+    plays = spark.createDataFrame(rows, "played_at_ts long, artist_name string")
+    got = sorted(
+        (r["session_start"], r["session_end"], r["plays"], r["artists"])
+        for r in sessions.listening_sessions(plays, buckets=buckets).collect()
+    )
+    assert got == brute_sessions(rows)
+
+
+def test_sessions_of_nothing(spark):
+    plays = spark.createDataFrame([], "played_at_ts long, artist_name string")
+    assert sessions.listening_sessions(plays).count() == 0
