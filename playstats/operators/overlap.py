@@ -8,8 +8,9 @@ and the API time falls within the export play's span, widened by a tolerance on
 This is a range join. It runs as an equi-join on (artist, title, hour bucket): each export play is
 expanded to the few hour buckets its window touches, each API play sits in one bucket, and the
 exact window is checked after the join. A bucket only ever pairs plays of the same title within
-the same hour, so even the most played artist produces no large groups and no all-pairs product.
-The pairs are reported; no play is removed.
+the same hour, so even the most played artist produces no large groups. Copies of a play are
+collapsed on each side before the join and reported as counts, so a play copied many times
+yields one pair, not a product of its copies. The pairs are reported; no play is removed.
 """
 
 from __future__ import annotations
@@ -23,24 +24,36 @@ _BUCKET = 3600
 
 
 def cross_source_duplicates(plays: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
-    """Pairs of an API play and an export play of the same listen, with the time offset."""
+    """Distinct pairs of an API play and an export play of the same listen.
+
+    Columns: artist and title, both play times, the export play length, the offset in seconds,
+    and how many copies of each play there are.
+    """
     keyed = F.col("artist_name").isNotNull() & F.col("track_name").isNotNull()
-    api = plays.where(keyed & (F.col("source") == "lastfm")).select(
-        "artist_name",
-        "track_name",
-        F.col("played_at_ts").alias("api_played_at_ts"),
-        F.floor(F.col("played_at_ts") / _BUCKET).alias("bucket"),
+    api = (
+        plays.where(keyed & (F.col("source") == "lastfm"))
+        .groupBy("artist_name", "track_name", F.col("played_at_ts").alias("api_played_at_ts"))
+        .agg(F.count(F.lit(1)).alias("api_copies"))
+        .withColumn("bucket", F.floor(F.col("api_played_at_ts") / _BUCKET))
     )
-    end = F.col("played_at_ts")
+    end = F.col("export_played_at_ts")
     low = end - F.col("ms_played") / F.lit(1000.0) - F.lit(tolerance)
     high = end + F.lit(tolerance)
     export = (
-        plays.where(keyed & (F.col("source") == "spotify") & end.isNotNull())
-        .select(
+        plays.where(keyed & (F.col("source") == "spotify") & F.col("played_at_ts").isNotNull())
+        .groupBy(
             "artist_name",
             "track_name",
             F.col("played_at_ts").alias("export_played_at_ts"),
             "ms_played",
+        )
+        .agg(F.count(F.lit(1)).alias("export_copies"))
+        .select(
+            "artist_name",
+            "track_name",
+            "export_played_at_ts",
+            "ms_played",
+            "export_copies",
             low.alias("low"),
             high.alias("high"),
         )
@@ -61,5 +74,7 @@ def cross_source_duplicates(plays: DataFrame, tolerance: int = TOLERANCE_SECONDS
             "export_played_at_ts",
             "ms_played",
             (F.col("export_played_at_ts") - F.col("api_played_at_ts")).alias("offset_seconds"),
+            "api_copies",
+            "export_copies",
         )
     )

@@ -549,12 +549,20 @@ FROM top t LEFT JOIN top p
 """
 
 CROSS_SOURCE_DUPLICATES = """
+WITH api AS (
+    SELECT artist_name, track_name, played_at_ts, count(*) AS copies
+    FROM plays WHERE source = 'lastfm' GROUP BY ALL
+),
+export AS (
+    SELECT artist_name, track_name, played_at_ts, ms_played, count(*) AS copies
+    FROM plays WHERE source = 'spotify' AND played_at_ts IS NOT NULL GROUP BY ALL
+)
 SELECT a.artist_name, a.track_name, a.played_at_ts AS api_played_at_ts,
        e.played_at_ts AS export_played_at_ts, e.ms_played,
-       e.played_at_ts - a.played_at_ts AS offset_seconds
-FROM plays a JOIN plays e
-  ON a.source = 'lastfm' AND e.source = 'spotify'
- AND a.artist_name = e.artist_name AND a.track_name = e.track_name
+       e.played_at_ts - a.played_at_ts AS offset_seconds,
+       a.copies AS api_copies, e.copies AS export_copies
+FROM api a JOIN export e
+  ON a.artist_name = e.artist_name AND a.track_name = e.track_name
  AND a.played_at_ts >= e.played_at_ts - e.ms_played / 1000.0 - 60
  AND a.played_at_ts <= e.played_at_ts + 60
 """

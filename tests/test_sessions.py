@@ -71,20 +71,25 @@ def test_cross_source_duplicates_match_all_pairs(spark, data_dir, folder):
     rows = plays.where("artist_name IS NOT NULL AND track_name IS NOT NULL").collect()
     api = [r for r in rows if r["source"] == "lastfm"]
     export = [r for r in rows if r["source"] == "spotify" and r["played_at_ts"] is not None]
-    by_key = {}
+    from collections import Counter
+
+    by_title = {}
     for a in api:
-        by_key.setdefault((a["artist_name"], a["track_name"]), []).append(a["played_at_ts"])
-    want = sorted(
-        (e["artist_name"], e["track_name"], t, e["played_at_ts"])
+        by_title.setdefault((a["artist_name"], a["track_name"]), []).append(a["played_at_ts"])
+    pairs = Counter(
+        (e["artist_name"], e["track_name"], t, e["played_at_ts"], e["ms_played"])
         for e in export
-        for t in by_key.get((e["artist_name"], e["track_name"]), [])
+        for t in by_title.get((e["artist_name"], e["track_name"]), [])
         if e["played_at_ts"] - e["ms_played"] / 1000 - 60 <= t <= e["played_at_ts"] + 60
     )
-    got = sorted(
-        (r["artist_name"], r["track_name"], r["api_played_at_ts"], r["export_played_at_ts"])
-        for r in overlap.cross_source_duplicates(plays).collect()
-    )
-    assert got == want
+    got = Counter()
+    for r in overlap.cross_source_duplicates(plays).collect():
+        key = (
+            r["artist_name"], r["track_name"], r["api_played_at_ts"], r["export_played_at_ts"],
+            r["ms_played"],
+        )
+        got[key] += r["api_copies"] * r["export_copies"]
+    assert got == pairs
 
 
 def test_cross_source_window_edges(spark):
@@ -96,8 +101,23 @@ def test_cross_source_window_edges(spark):
     )
     from playstats.operators import overlap
 
-    got = sorted(r["api_played_at_ts"] for r in overlap.cross_source_duplicates(plays).collect())
-    assert got == [9740, 9800, 10060]
+    got = sorted(
+        (r["api_played_at_ts"], r["api_copies"], r["export_copies"])
+        for r in overlap.cross_source_duplicates(plays).collect()
+    )
+    assert got == [(9740, 1, 1), (9800, 1, 1), (10060, 1, 1)]
+
+
+def test_cross_source_copies_are_counted_not_multiplied(spark):
+    # Made-up copies: the same listen landed 50 times by the API and 40 times in the export.
+    rows = [("A", "x", 9800, None, "lastfm")] * 50 + [("A", "x", 10000, 200000, "spotify")] * 40
+    plays = spark.createDataFrame(
+        rows, "artist_name string, track_name string, played_at_ts long, ms_played long, source string"
+    )
+    from playstats.operators import overlap
+
+    got = [tuple(r) for r in overlap.cross_source_duplicates(plays).collect()]
+    assert got == [("A", "x", 9800, 10000, 200000, 200, 50, 40)]
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 17])
