@@ -17,6 +17,10 @@ from playstats import schemas
 from playstats.functions import checked_long, parse_long
 
 _FAILFAST = {"mode": "FAILFAST"}
+# The only field of an element that counting dated elements needs.
+_DATED = T.StructType(
+    [T.StructField("date", T.StructType([T.StructField("uts", T.StringType())]))]
+)
 
 
 def element_texts(track: Column) -> Column:
@@ -72,11 +76,8 @@ def newer_page_tracks(tracks: DataFrame, mark: Column) -> DataFrame:
 
 def page_totals(pages: DataFrame) -> DataFrame:
     """Per page: header values as integers next to the elements it holds and how many are dated."""
-    dated_schema = T.ArrayType(
-        T.StructType([T.StructField("date", T.StructType([T.StructField("uts", T.StringType())]))])
-    )
     arr = element_texts(F.col("track"))
-    parsed = F.transform(arr, lambda e: F.from_json(e, dated_schema.elementType, _FAILFAST))
+    parsed = F.transform(arr, lambda e: F.from_json(e, _DATED, _FAILFAST))
     dated = F.size(F.filter(parsed, lambda e: e["date"]["uts"].isNotNull()))
     return pages.select(
         "page_id",
