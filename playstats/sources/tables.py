@@ -173,6 +173,10 @@ class TableStore:
         partition_by: list[str] | None,
         sort_within: list[str] | None,
     ) -> None:
+        if partition_by:
+            # Cluster rows by partition value before writing, so each task writes few folders;
+            # adaptive execution merges small partitions and splits a crowded value's partition.
+            df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*(partition_by or []), *sort_within)
         writer = df.write.mode(mode)
