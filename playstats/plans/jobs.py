@@ -46,6 +46,13 @@ PLAY_MONTH = "play_month"
 # The tables of a refresh, in the order they are built.
 REFRESH_TABLES = [RAW_SCROBBLES, RAW_SPOTIFY, PLAYS, TOP_ARTISTS, TOP_TRACKS, LISTENING_DURATION]
 
+# Declared schemas of stored tables that can be written empty without a schema-bearing file.
+TABLE_SCHEMAS = {
+    RAW_SCROBBLES: schemas.RAW_SCROBBLES,
+    RAW_SPOTIFY: schemas.RAW_SPOTIFY,
+    PLAYS: schemas.PLAYS,
+}
+
 
 def stored_mark(store: TableStore, exclude_prefix: str | None = None) -> int | None:
     """The largest stored ``played_at_ts``; None when the table is absent or empty.
@@ -166,7 +173,7 @@ def rebuild_summaries(store: TableStore) -> None:
 def table_counts(store: TableStore, names: list[str]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count`` of its current version."""
     parts = [
-        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        store.read(name, TABLE_SCHEMAS.get(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name in names
@@ -227,7 +234,7 @@ def publish_snapshot(store: TableStore, dest: str, names: list[str]) -> DataFram
     """Copy each table whole to ``dest``; return row counts read back from the copies."""
     target = TableStore(store.spark, dest)
     for name in names:
-        df = store.read(name)
+        df = store.read(name, TABLE_SCHEMAS.get(name))
         partitioned = [PLAY_MONTH] if PLAY_MONTH in df.columns else None
         target.replace(name, df, partition_by=partitioned)
     return table_counts(target, names)

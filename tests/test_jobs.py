@@ -142,3 +142,11 @@ def test_incremental_refresh_equals_full_rebuild(spark, store, tmp_path):
         a = sorted((tuple(r) for r in store.read(name).collect()), key=repr)
         b = sorted((tuple(r) for r in full.read(name).collect()), key=repr)
         assert a == b, name
+
+
+def test_refresh_of_empty_input(spark, store, tmp_path):
+    records = spark.createDataFrame([], schemas.LANDED_TRACK)
+    exports = spark.createDataFrame([], schemas.EXPORT_RECORD)
+    counts = dict(jobs.refresh(store, records, exports, dest=str(tmp_path / "pub")).collect())
+    assert counts == {t: 0 for t in jobs.REFRESH_TABLES}
+    assert jobs.stored_mark(store) is None
