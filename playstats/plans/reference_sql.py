@@ -26,7 +26,7 @@ run_marks AS (
            (SELECT max(e.played_at_ts) FROM records e WHERE e.landed_at < r.landed_at) AS mark
     FROM (SELECT DISTINCT landed_at FROM records) r
 ),
-judged AS (
+classified AS (
     SELECT r.*, m.mark,
            CASE WHEN r.played_at_ts IS NULL THEN 'undated'
                 WHEN m.mark IS NOT NULL AND r.played_at_ts <= m.mark THEN 'not_newer'
@@ -35,7 +35,7 @@ judged AS (
 ),
 raw_scrobbles AS (
     SELECT track_name, artist_name, artist_mbid, album_name, album_mbid, played_at_ts, url
-    FROM judged WHERE status = 'appended'
+    FROM classified WHERE status = 'appended'
 ),
 raw_spotify AS (
     SELECT artistName AS artist_name, trackName AS track_name,
@@ -409,13 +409,13 @@ SELECT batch_id, landed_at, count(*) AS records,
        count(*) FILTER (WHERE status = 'appended') AS appended,
        any_value(mark) AS mark_before,
        (SELECT max(e.played_at_ts) FROM records e WHERE e.landed_at <= j.landed_at) AS mark_after
-FROM judged j GROUP BY batch_id, landed_at
+FROM classified j GROUP BY batch_id, landed_at
 """
 
 LATE_SCROBBLES = """
 SELECT batch_id, landed_at, track_name, artist_name, artist_mbid, album_name, album_mbid,
        played_at_ts, url, mark
-FROM judged WHERE status = 'not_newer'
+FROM classified WHERE status = 'not_newer'
 """
 
 SCROBBLE_BAD_RECORDS = """
