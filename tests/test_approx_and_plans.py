@@ -94,3 +94,20 @@ def test_running_totals_never_decrease_and_end_at_totals(plays):
         assert len(counts) == len(months)
         assert counts == sorted(counts)
         assert counts[-1] == (0 if artist is None else totals[artist])
+
+
+def test_load_marks_join_broadcasts_the_run_table(spark, data_dir):
+    from playstats.operators import loading
+    from playstats.sources import read_scrobble_records
+
+    df = loading.loaded_records(read_scrobble_records(spark, f"{data_dir}/sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_top_k_is_ordered_take_over_partial_aggregate(spark, data_dir):
+    df = queries.top_artists(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert "partial_count" in plan
