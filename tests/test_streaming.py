@@ -84,3 +84,20 @@ def test_export_and_plays_streams_survive_replay(spark, tmp_path):
     assert sum(days.values()) == 10
     kpis = store.read("kpis").first()
     assert (kpis["total_plays"], kpis["unique_artists"], kpis["active_days"]) == (10, 4, 4)
+
+
+def test_scrobble_stream_one_run_per_micro_batch(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    landing = tmp_path / "landing"
+    records = fx.scrobble_records(spark)
+    for batch in (1, 2):
+        landed_record_lines(records.where(f"batch_id = {batch}")).coalesce(1).write.text(
+            str(landing / f"run-{batch}")
+        )
+    stream_scrobbles(
+        spark, str(landing), store, str(tmp_path / "ckpt"), max_files_per_trigger=1
+    ).awaitTermination()
+    expected = _rows(loading.loaded_records(records))
+    assert _rows(store.read(jobs.RAW_SCROBBLES, schemas.RAW_SCROBBLES)) == expected
+    folders = store.data_folders(store.current(jobs.RAW_SCROBBLES))
+    assert sum(1 for f in folders if f.startswith("load=sscrobbles-")) == 2
