@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from playstats.operators import sessions
 from playstats.plans import queries
@@ -139,3 +141,20 @@ def test_sessions_with_a_hot_hour(spark, buckets):
 def test_sessions_of_nothing(spark):
     plays = spark.createDataFrame([], "played_at_ts long, artist_name string")
     assert sessions.listening_sessions(plays).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.integers(0, 40_000), min_size=1, max_size=120),
+    st.integers(1, 9),
+    st.integers(60, 3000),
+)
+def test_sessions_property(spark, offsets, buckets, gap):
+    # Generated play times with clusters, ties and long pauses; artists cycle over three names.
+    rows = [(1704067200 + o, f"a{i % 3}") for i, o in enumerate(offsets)]
+    plays = spark.createDataFrame(rows, "played_at_ts long, artist_name string")
+    got = sorted(
+        (r["session_start"], r["session_end"], r["plays"], r["artists"])
+        for r in sessions.listening_sessions(plays, gap=gap, buckets=buckets).collect()
+    )
+    assert got == brute_sessions(rows, gap)
