@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm import mixing, sharding, url_filter
+from playstats.llm import decontamination, mixing, sharding, url_filter
 from playstats.llm.url_filter import Rule
 
 #: Sites whose pages are decided by name.
@@ -51,3 +51,17 @@ def shard_placement(spark: SparkSession, root: str) -> DataFrame:
     """The training shard of every document."""
     docs = table(spark, root, "documents")
     return sharding.with_shard(docs, sharding.document_key()).select("doc_id", "shard")
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and a digest of the items' ids."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
