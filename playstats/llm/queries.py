@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm import decontamination, mixing, sharding, url_filter
+from playstats.llm import decontamination, mixing, near_duplicates, sharding, url_filter
 from playstats.llm.url_filter import Rule
 
 #: Sites whose pages are decided by name.
@@ -65,3 +65,9 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicate documents that every document belongs to."""
+    docs = table(spark, root, "documents")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "class_size")
