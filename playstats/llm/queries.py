@@ -6,10 +6,18 @@ and ``labels`` as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.llm import decontamination, mixing, near_duplicates, sharding, url_filter
+from playstats.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    sharding,
+    toxicity,
+    url_filter,
+)
 from playstats.llm.url_filter import Rule
 
 #: Sites whose pages are decided by name.
@@ -71,3 +79,34 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicate documents that every document belongs to."""
     docs = table(spark, root, "documents")
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "class_size")
+
+
+def held_out() -> Column:
+    """Documents that no model learns from: a quarter, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    return toxicity.train(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, by a model of the labelled ones."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, table(spark, root, "labels"))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes all rules."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    judged = quality_rules.with_quality(docs, quality_rules.ordered_rules(docs))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")
