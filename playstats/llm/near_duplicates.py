@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from playstats.llm.dart_minhash import CHUNK, SHINGLE, shingle_codes, signatures
 from playstats.llm.staging import WORD, stored
 
-#: Share of common shingles from which two texts are near duplicates.
-SIMILARITY = 0.8
+#: Per cent of common shingles from which two texts are near duplicates.
+SIMILARITY = 80
 #: Bands of the signature and coordinates in each: a pair at the least similarity shares no band
 #: once in 9,000 cases, a more similar one almost never.
 BANDS, ROWS = 30, 6
@@ -83,22 +83,27 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return stored(sketch.select("doc_id", "key", "s.size", "s.bands"))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of text keys that share enough shingles."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = texts.join(involved, "key", "left_semi").select("key", "id")
+def _shingle_table(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key, shingles`` for the given text keys, each from one of the documents with that text."""
+    wanted = texts.join(keys.distinct(), "key", "left_semi").select("key", "id")
     one_each = (
         docs.select(_id().alias("id"), _text_key(F.col("text")).alias("key"), "text")
         .join(wanted, ["id", "key"], "left_semi")
         .dropDuplicates(["id", "key"])
     )
-    shingles = stored(one_each.select("key", _shingles(F.col("text").cast("binary")).alias("s")))
-    first = shingles.withColumnsRenamed({"key": "a", "s": "of_a"})
-    second = shingles.withColumnsRenamed({"key": "b", "s": "of_b"})
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = F.size("of_a") + F.size("of_b") - common
-    met = pairs.join(first, "a").join(second, "b")
-    return stored(met.where(common >= SIMILARITY * both).select("a", "b"))
+    return stored(one_each.select("key", _shingles(F.col("text").cast("binary")).alias("shingles")))
+
+
+def _similar(first: str, second: str) -> Column:
+    """Do two columns of shingles share enough of them? In whole numbers, so ties are exact."""
+    common = F.size(F.array_intersect(first, second))
+    return common * (100 + SIMILARITY) >= SIMILARITY * (F.size(first) + F.size(second))
+
+
+def _similar_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Those of the pairs ``a, b`` of text keys that are near duplicates."""
+    met = pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
+    return stored(met.where(_similar("of_a", "of_b")).select("a", "b"))
 
 
 def _id() -> Column:
@@ -135,6 +140,10 @@ def components(links: DataFrame) -> DataFrame:
     return names
 
 
+def _sizes_allow(other: str) -> Column:
+    return 100 * F.least("size", other) >= SIMILARITY * F.greatest("size", other)
+
+
 def _star_pairs(buckets: DataFrame) -> DataFrame:
     """Every member of a bucket with the member that a hash of bucket and text puts first."""
     order = F.xxhash64("bucket", "key")
@@ -144,24 +153,19 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("band", "bucket", F.col("first.key").alias("leader"), F.col("first.size").alias("of"))
     )
-    return _pairs(buckets.join(leaders, ["band", "bucket"]), "leader", "of")
-
-
-def _pairs(met: DataFrame, other: str, other_size: str) -> DataFrame:
-    """Distinct ordered pairs whose sizes allow the least similarity."""
-    sizes = F.least("size", other_size) >= SIMILARITY * F.greatest("size", other_size)
-    return (
-        met.where((F.col("key") != F.col(other)) & sizes)
-        .select(F.least("key", other).alias("a"), F.greatest("key", other).alias("b"))
+    return stored(
+        buckets.join(leaders, ["band", "bucket"])
+        .where((F.col("key") != F.col("leader")) & _sizes_allow("of"))
+        .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
         .distinct()
     )
 
 
-def _pairs_apart(buckets: DataFrame, names: DataFrame) -> DataFrame:
-    """Pairs of texts that share a bucket but no component yet.
+def _links_apart(buckets: DataFrame, names: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Near duplicates ``a, b`` that share a bucket but no component yet.
 
-    A bucket with many such pairs for its size is parted by the texts' later bands, as similar
-    texts share several.
+    The join compares the shingles, so it returns links only, not all pairs. A bucket with many
+    pairs for its size is parted by the texts' later bands first: similar texts share several.
     """
     rows = buckets.join(names, "key", "left").withColumn("part", F.coalesce("component", "key"))
     apart = _apart(rows)
@@ -171,13 +175,16 @@ def _pairs_apart(buckets: DataFrame, names: DataFrame) -> DataFrame:
         apart.where(~few)
         .select("key", "size", "part", "band", "bucket", F.posexplode(later).alias("next", "other"))
         .withColumn("bucket", F.xxhash64("bucket", "next", "other"))
-        .withColumn("bands", F.array().cast("array<long>"))
     )
     columns = ["band", "bucket", "key", "size", "part"]
-    met = apart.where(few).select(columns).union(_apart(parted).select(columns))
-    second = met.withColumnsRenamed({"key": "other", "size": "of", "part": "other_part"})
-    return _pairs(
-        met.join(second, ["band", "bucket"]).where("part < other_part"), "other", "of"
+    met = stored(apart.where(few).select(columns).union(_apart(parted).select(columns)))
+    met = met.join(_shingle_table(docs, texts, met.select("key")), "key")
+    second = met.toDF(*(n if n in ("band", "bucket") else f"other_{n}" for n in met.columns))
+    return stored(
+        met.join(second, ["band", "bucket"])
+        .where((F.col("part") < F.col("other_part")) & _sizes_allow("other_size"))
+        .where(_similar("shingles", "other_shingles"))
+        .select(F.col("key").alias("a"), F.col("other_key").alias("b"))
     )
 
 
@@ -213,12 +220,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
     ).withColumn("id", _id())
     every = texts.select("key", "size", "bands", F.posexplode("bands").alias("band", "bucket"))
-    links = _similar(_star_pairs(every.drop("bands")), docs, texts)
-    names = components(links)
-    further = stored(_pairs_apart(every, names))
+    pairs = _star_pairs(every.drop("bands"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    names = components(_similar_pairs(pairs, _shingle_table(docs, texts, paired)))
+    further = _links_apart(every, names, docs, texts)
     if not further.isEmpty():
         known = names.select(F.col("key").alias("a"), F.col("component").alias("b"))
-        names = components(known.union(_similar(further, docs, texts)))
+        names = components(known.union(further))
     classed = texts.join(names, "key", "left").withColumn(
         "component", F.coalesce("component", "key")
     )
