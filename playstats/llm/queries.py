@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from playstats.llm import (
     decontamination,
+    licenses,
     mixing,
     near_duplicates,
+    pseudonyms,
     quality_rules,
     sharding,
     toxicity,
@@ -110,3 +112,19 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, failed.alias("base_failed"), "kept")
+
+
+def without_private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with pseudonyms in place of private values.
+
+    The key is the session's ``spark.playstats.pseudonymKey``; set it to a secret of your own.
+    """
+    key = spark.conf.get("spark.playstats.pseudonymKey", "playstats")
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return pseudonyms.with_pseudonyms(docs, key)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names, with their similarity to a known notice."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return licenses.with_licenses(docs).select("doc_id", "licenses")
