@@ -22,7 +22,7 @@ from playstats.llm.staging import WORD, stored
 SIMILARITY = 80
 #: Bands of the signature and coordinates in each: a pair at the least similarity shares no band
 #: once in 9,000 cases, a more similar one almost never.
-BANDS, ROWS = 30, 6
+BANDS, ROWS = 23, 5
 #: Comparisons per member from which a bucket is parted before its members are compared.
 CROWD = 16
 
@@ -144,17 +144,25 @@ def _sizes_allow(other: str) -> Column:
     return 100 * F.least("size", other) >= SIMILARITY * F.greatest("size", other)
 
 
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``key, size, band, bucket`` of every text and band in which another text has a part."""
+    rows = texts.select("key", "size", F.posexplode("bands").alias("band", "bucket"))
+    shared = stored(
+        texts.select(F.explode("bands").alias("bucket")).groupBy("bucket").count().where("count > 1")
+    )
+    return stored(rows.join(shared.select("bucket"), "bucket"))
+
+
 def _star_pairs(buckets: DataFrame) -> DataFrame:
     """Every member of a bucket with the member that a hash of bucket and text puts first."""
-    order = F.xxhash64("bucket", "key")
-    leaders = stored(
-        buckets.groupBy("band", "bucket")
-        .agg(F.min(F.struct(order.alias("o"), "key", "size")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("band", "bucket", F.col("first.key").alias("leader"), F.col("first.size").alias("of"))
+    order = F.xxhash64("bucket", "key").alias("o")
+    leaders = (
+        buckets.groupBy("bucket")
+        .agg(F.min(F.struct(order, "key", "size")).alias("first"))
+        .select("bucket", F.col("first.key").alias("leader"), F.col("first.size").alias("of"))
     )
     return stored(
-        buckets.join(leaders, ["band", "bucket"])
+        buckets.join(stored(leaders), "bucket")
         .where((F.col("key") != F.col("leader")) & _sizes_allow("of"))
         .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
         .distinct()
@@ -173,6 +181,7 @@ def _links_apart(buckets: DataFrame, names: DataFrame, docs: DataFrame, texts: D
     later = F.slice("bands", F.col("band") + 2, F.lit(BANDS))
     parted = (
         apart.where(~few)
+        .join(texts.select("key", "bands"), "key")
         .select("key", "size", "part", "band", "bucket", F.posexplode(later).alias("next", "other"))
         .withColumn("bucket", F.xxhash64("bucket", "next", "other"))
     )
@@ -219,11 +228,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.first("bands").alias("bands"),
         )
     ).withColumn("id", _id())
-    every = texts.select("key", "size", "bands", F.posexplode("bands").alias("band", "bucket"))
-    pairs = _star_pairs(every.drop("bands"))
+    buckets = _shared_buckets(texts)
+    pairs = _star_pairs(buckets)
     paired = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     names = components(_similar_pairs(pairs, _shingle_table(docs, texts, paired)))
-    further = _links_apart(every, names, docs, texts)
+    further = _links_apart(buckets, names, docs, texts)
     if not further.isEmpty():
         known = names.select(F.col("key").alias("a"), F.col("component").alias("b"))
         names = components(known.union(further))
