@@ -21,6 +21,8 @@ MOST_COPIES = 3
 #: The order of a source's documents is cut into this many steps to find where its words are
 #: filled; only the documents of one step are then ranked one by one.
 STEPS = 16_384
+#: Most sources whose targets are sent to every executor (a few megabytes).
+BROADCAST_SOURCES = 50_000
 
 
 def source_targets(
@@ -58,8 +60,13 @@ def source_targets(
 
 
 def _by_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a per-source table; the NULL source is a source like any other."""
+    """Join a per-source table; the NULL source is a source like any other.
+
+    The table is counted first. If it is small, no document moves; otherwise Spark shuffles.
+    """
     other = per_source.withColumnRenamed("source", "__source")
+    if other.count() <= BROADCAST_SOURCES:
+        other = F.broadcast(other)
     return rows.join(other, F.col("source").eqNullSafe(F.col("__source")), how).drop("__source")
 
 
@@ -97,7 +104,7 @@ def mix(
     closing = F.coalesce(F.array_contains("__closing", _place()), F.lit(False))
     sampled = (_place() <= F.col("__last")) | closing
     return (
-        _by_source(drawn, _by_source(targets, last, "left"))
+        _by_source(drawn, stored(_by_source(targets, last, "left")))
         .withColumn("copies", F.col("__certain") + F.coalesce(sampled, F.lit(False)).cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .drop("__odds", "__certain", "__share", "__last", "__closing")
@@ -134,8 +141,8 @@ def _last_taken(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     ranked = F.sum("size").over(Window.partitionBy("source").orderBy("__place"))
     fits = F.col("__filled") <= F.col("__left")
     start = F.first("__at") / STEPS - 1e-9
-    reached = (
-        _by_source(placed, filling)
+    reached = stored(
+        _by_source(placed, stored(filling))
         .where(F.col("__step") == F.col("__at"))
         .withColumn("__filled", ranked)
         .groupBy("source")
