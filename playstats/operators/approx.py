@@ -46,8 +46,8 @@ def approx_top_artists(
 ) -> DataFrame:
     """Heavy-hitter artists (about 1% of plays or more) with estimated play counts.
 
-    A frequent-items sketch tracks the named artists; the NULL artist, which the sketch does not
-    track, is counted exactly alongside it in the same aggregation. Artists whose estimate reaches
+    A frequent-items sketch tracks the named artists; the NULL artist, which is kept out of the
+    sketch, is counted exactly alongside it in the same aggregation. Artists whose estimate reaches
     0.95% of the plays in range are reported.
     """
     ranged = in_date_range(plays, start, end)
@@ -55,7 +55,10 @@ def approx_top_artists(
     summary = ranged.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("artist_name").isNull()).alias("nulls"),
-        F.expr(f"approx_top_k(artist_name, {max_items}, {TRACKED_ITEMS})").alias("top"),
+        F.expr(
+            f"approx_top_k(artist_name, {max_items}, {TRACKED_ITEMS})"
+            " FILTER (WHERE artist_name IS NOT NULL)"
+        ).alias("top"),
     )
     named = summary.select("n", F.explode("top").alias("hit")).select(
         "n",

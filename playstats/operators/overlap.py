@@ -5,22 +5,30 @@ time it ended and how long it lasted. A pair is the same listen when artist and
 and the API time falls within the export play's span, widened by a tolerance on both sides:
 ``end - ms_played / 1000 - tolerance <= api time <= end + tolerance``.
 
-This is a range join. It runs as an equi-join on (artist, title, hour bucket): each export play is
-expanded to the few hour buckets its window touches, each API play sits in one bucket, and the
-exact window is checked after the join. A bucket only ever pairs plays of the same title within
-the same hour, so even the most played artist produces no large groups. Copies of a play are
+This is a range join. It runs as an equi-join on (artist, title, time bucket): each export play is
+expanded to the few buckets its window touches, and the exact window is checked after the join.
+Buckets last an hour; a longer play uses buckets 16, 256, ... times as long, so even an absurd
+length touches few, and each API play sits in one bucket of every width in use. A bucket only ever
+pairs plays of the same title, so even the most played artist produces no large groups. Copies of a play are
 collapsed on each side before the join and reported as counts, so a play copied many times
 yields one pair, not a product of its copies. The pairs are reported; no play is removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Seconds of clock difference allowed on either side of the export play's span.
 TOLERANCE_SECONDS = 60
 _BUCKET = 3600
+# Each level of buckets is this many times as long as the one below.
+_WIDER = 16
+
+
+def _bucket(seconds: Column) -> Column:
+    """The bucket of a time among those of the row's level."""
+    return F.floor(seconds / (_BUCKET * F.pow(F.lit(_WIDER), F.col("level"))))
 
 
 def cross_source_duplicates(plays: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
@@ -34,7 +42,6 @@ def cross_source_duplicates(plays: DataFrame, tolerance: int = TOLERANCE_SECONDS
         plays.where(keyed & (F.col("source") == "lastfm"))
         .groupBy("artist_name", "track_name", F.col("played_at_ts").alias("api_played_at_ts"))
         .agg(F.count(F.lit(1)).alias("api_copies"))
-        .withColumn("bucket", F.floor(F.col("api_played_at_ts") / _BUCKET))
     )
     end = F.col("export_played_at_ts")
     low = end - F.col("ms_played") / F.lit(1000.0) - F.lit(tolerance)
@@ -57,15 +64,20 @@ def cross_source_duplicates(plays: DataFrame, tolerance: int = TOLERANCE_SECONDS
             low.alias("low"),
             high.alias("high"),
         )
+        .withColumn("level", F.greatest(F.lit(0), F.ceil(F.log((F.col("high") - F.col("low")) / _BUCKET) / F.log(F.lit(_WIDER)))).cast("int"))
         .withColumn(
             "bucket",
-            F.explode(
-                F.sequence(F.floor(F.col("low") / _BUCKET), F.floor(F.col("high") / _BUCKET))
-            ),
+            F.explode(F.sequence(_bucket(F.col("low")), _bucket(F.col("high")))),
         )
     )
+    # One row per width in use: usually one, never more than the digits of a play length.
+    levels = sorted(r["level"] for r in export.select("level").distinct().collect())
+    in_use = F.array(*map(F.lit, levels)).cast("array<int>")
+    api = api.withColumn("level", F.explode(in_use)).withColumn(
+        "bucket", _bucket(F.col("api_played_at_ts"))
+    )
     return (
-        api.join(export, ["artist_name", "track_name", "bucket"])
+        api.join(export, ["artist_name", "track_name", "level", "bucket"])
         .where(F.col("api_played_at_ts").between(F.col("low"), F.col("high")))
         .select(
             "artist_name",

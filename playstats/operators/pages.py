@@ -3,8 +3,8 @@
 A page's ``track`` field is JSON text holding an array of track objects, or a lone object when the
 page has a single track. It is parsed once into an array of element texts (a lone object is
 wrapped first), so each element is kept exactly as delivered for landing and parsed again, with the
-declared track schema, for its columns. Invalid JSON fails the job. Everything is per page: no
-shuffle.
+declared track schema, for its columns. Invalid JSON, empty text included, fails the job; a NULL
+track list has no elements. Everything is per page: no shuffle.
 """
 
 from __future__ import annotations
@@ -25,9 +25,12 @@ _DATED = T.StructType(
 
 def element_texts(track: Column) -> Column:
     """The JSON text of every element of a page's track list, in page order."""
-    trimmed = F.ltrim(track)
-    as_array = F.when(trimmed.startswith("{"), F.concat(F.lit("["), track, F.lit("]"))).otherwise(
-        track
+    trimmed = F.ltrim(track, F.lit(" \t\r\n"))
+    as_array = (
+        F.when(track.isNull(), F.lit("[]"))
+        .when(trimmed == "", F.raise_error(F.lit("track list is empty text")).cast("string"))
+        .when(trimmed.startswith("{"), F.concat(F.lit("["), track, F.lit("]")))
+        .otherwise(track)
     )
     return F.from_json(as_array, T.ArrayType(T.StringType()), _FAILFAST)
 
@@ -92,7 +95,10 @@ def page_totals(pages: DataFrame) -> DataFrame:
 
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
-    """Per fetch: declared totals against pages and dated tracks actually delivered."""
+    """Per fetch: declared totals against pages and dated tracks actually delivered.
+
+    A fetch whose declared tracks or pages are missing or not integers is not complete.
+    """
     totals = page_totals(pages)
     per_fetch = totals.groupBy("fetch_id").agg(
         F.max("total").alias("declared_total"),
@@ -103,6 +109,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     )
     complete = F.coalesce(
         (F.col("dated_found") == F.col("declared_total"))
+        & F.col("declared_pages").isNotNull()
         & (F.col("pages_found") == F.greatest(F.col("declared_pages"), F.lit(1))),
         F.lit(False),
     )

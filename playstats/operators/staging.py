@@ -114,8 +114,14 @@ def parse_export(records: DataFrame) -> DataFrame:
 def raw_spotify_from_records(
     records: DataFrame, min_ms: int = MIN_MS_PLAYED, unknown: str = UNKNOWN_ARTIST
 ) -> DataFrame:
-    """The ``raw_spotify`` rows of export elements: qualifying plays, typed."""
-    return parse_export(qualified_plays(records, min_ms, unknown))
+    """The ``raw_spotify`` rows of export elements: qualifying plays, typed.
+
+    The end time is also checked in the filter: a query that does not use it still fails on an
+    invalid one.
+    """
+    end = F.col("endTime")
+    checked = parse_wall_minute(end, checked=True).isNull() == end.isNull()
+    return parse_export(qualified_plays(records, min_ms, unknown).where(checked))
 
 
 def stage_scrobbles(raw: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -92,15 +92,23 @@ def _stamp() -> str:
     return f"{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
 
 
+def new_tag() -> str:
+    """A name for a data folder that no other has."""
+    return f"a{_stamp()}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session has none (a local session) is a local temporary folder created and set.
+    A local session without one gets a temporary folder. On a cluster that would scatter the
+    tables over the machines' own disks, so there the setting is required.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base and not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         if not base:
             base = tempfile.mkdtemp(prefix="playstats-")
         sc.setCheckpointDir(base)
@@ -190,13 +198,31 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
+        tag: str | None = None,
+        note: str | None = None,
     ) -> str:
-        """Write ``df`` as a new version and make it current once it is complete."""
+        """Write ``df`` as a new version and make it current once it is complete.
+
+        ``tag`` names the data folder; ``note`` is kept with the version, see :meth:`note`.
+        """
         version = f"{self.path(name)}/v{_stamp()}"
-        self._write(df, f"{version}/{_LOAD}=a{_stamp()}", "errorifexists", partition_by, sort_within)
+        folder = f"{version}/{_LOAD}={tag or new_tag()}"
+        self._write(df, folder, "errorifexists", partition_by, sort_within)
+        if note is not None:
+            _write_text(self.spark, f"{version}/_NOTE", note)
         _touch(self.spark, f"{version}/{_COMMITTED}")
         return version
 
+    def note(self, name: str) -> str | None:
+        """What the writer of the current version noted about its inputs."""
+        version = self.current(name)
+        return version and _read_text(self.spark, f"{version}/_NOTE")
+
+    def state(self, name: str) -> str:
+        """Names the exact content of a table: its version and complete data folders."""
+        version = self.current(name)
+        return f"{version} {self.data_folders(version)}" if version else ""
+
     def ensure(
         self, name: str, schema: T.StructType, partition_by: list[str] | None = None
     ) -> str:
@@ -221,16 +247,17 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
+        tag: str | None = None,
     ) -> str:
         """Append ``df`` to the current version (creating the table when absent).
 
-        Returns the new data folder.
+        Returns the new data folder, whose name ends with ``tag`` if one is given.
         """
         version = self.current(name)
         if version is None:
-            version = self.replace(name, df, partition_by, sort_within)
+            version = self.replace(name, df, partition_by, sort_within, tag)
             return f"{version}/{self.data_folders(version)[0]}"
-        folder = f"{version}/{_LOAD}=a{_stamp()}"
+        folder = f"{version}/{_LOAD}={tag or new_tag()}"
         self._write(df, folder, "errorifexists", partition_by, sort_within)
         return folder
 
