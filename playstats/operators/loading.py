@@ -29,32 +29,62 @@ def flatten_runs(records: DataFrame) -> DataFrame:
     return flatten_scrobbles(records, keep=RUN_COLUMNS)
 
 
-def run_marks(flat: DataFrame, prior_mark: int | None = None) -> DataFrame:
+def runs_from(records: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The records of landed files that are not ``known`` yet, and those files; None without any.
+
+    Files are found from their run and number alone. Only runs from the first new one on are then
+    read. A record without ``landed_at`` belongs to no run and fails the load.
+    """
+    files = records.select(*RUN_COLUMNS).distinct()
+    files = files.join(known.select(*RUN_COLUMNS), RUN_COLUMNS, "left_anti")
+    first, lost = files.agg(
+        F.min(F.unix_micros("landed_at")), F.count_if(F.col("landed_at").isNull())
+    ).first()
+    if lost:
+        raise ValueError("records without landed_at cannot be loaded")
+    if first is None:
+        return None
+    since = records.where(F.col("landed_at") >= F.timestamp_micros(F.lit(first)))
+    return since.join(small_side(files), RUN_COLUMNS, "left_semi"), files
+
+
+def run_marks(
+    flat: DataFrame, prior_mark: int | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """One row per run: ``landed_at``, ``mark_before`` and ``mark_after``.
 
     ``prior_mark`` is the largest ``played_at_ts`` already stored (NULL for an absent or empty
-    table). The window runs over one row per run, so its single partition stays small.
+    table). ``known`` holds runs of which a part is loaded (``landed_at, mark``): their mark stays.
+    The window runs over one row per run, so its single partition stays small.
     """
     per_run = flat.groupBy("landed_at").agg(F.max("played_at_ts").alias("run_max"))
     by_time = Window.orderBy("landed_at")
     earlier = F.max("run_max").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     through = F.max("run_max").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
     prior = F.lit(prior_mark).cast("long")
-    return per_run.select(
+    marks = per_run.select(
         "landed_at",
         F.greatest(prior, earlier).alias("mark_before"),
         F.greatest(prior, through).alias("mark_after"),
     )
+    if known is None:
+        return marks
+    fixed = known.groupBy("landed_at").agg(F.min("mark").alias("mark"), F.lit(True).alias("fixed"))
+    return marks.join(fixed, "landed_at", "left").select(
+        "landed_at",
+        F.when(F.col("fixed"), F.col("mark")).otherwise(F.col("mark_before")).alias("mark_before"),
+        "mark_after",
+    )
 
 
-def classify_records(records: DataFrame, prior_mark: int | None = None) -> DataFrame:
+def classify_records(records: DataFrame, prior_mark: int | None = None, marks: DataFrame | None = None) -> DataFrame:
     """Every landed record with its run's marks and what the load does with it.
 
-    ``status`` is 'undated' (no play time, never loads), 'not_newer' (at or below the run's mark)
+    ``marks`` are those of :func:`run_marks`, if they are known already. ``status`` is 'undated' (no play time, never loads), 'not_newer' (at or below the run's mark)
     or 'appended'.
     """
     flat = flatten_runs(records)
-    marks = small_side(run_marks(flat, prior_mark))
+    marks = small_side(run_marks(flat, prior_mark) if marks is None else marks)
     ts, mark = F.col("played_at_ts"), F.col("mark_before")
     status = (
         F.when(ts.isNull(), F.lit("undated"))
@@ -64,28 +94,34 @@ def classify_records(records: DataFrame, prior_mark: int | None = None) -> DataF
     return flat.join(marks, "landed_at").withColumn("status", status)
 
 
-def loaded_records(records: DataFrame, prior_mark: int | None = None) -> DataFrame:
+def loaded_records(
+    records: DataFrame, prior_mark: int | None = None, marks: DataFrame | None = None
+) -> DataFrame:
     """The ``raw_scrobbles`` rows that loading all runs of ``records`` appends."""
     return (
-        classify_records(records, prior_mark)
+        classify_records(records, prior_mark, marks)
         .where(F.col("status") == "appended")
         .select(*RAW_SCROBBLE_COLUMNS)
     )
 
 
-def late_records(records: DataFrame, prior_mark: int | None = None) -> DataFrame:
+def late_records(
+    records: DataFrame, prior_mark: int | None = None, marks: DataFrame | None = None
+) -> DataFrame:
     """Dated records rejected as not newer than their run's mark, with that mark."""
     return (
-        classify_records(records, prior_mark)
+        classify_records(records, prior_mark, marks)
         .where(F.col("status") == "not_newer")
         .select(*RUN_COLUMNS, *RAW_SCROBBLE_COLUMNS, F.col("mark_before").alias("mark"))
     )
 
 
-def load_report(records: DataFrame, prior_mark: int | None = None) -> DataFrame:
+def load_report(
+    records: DataFrame, prior_mark: int | None = None, marks: DataFrame | None = None
+) -> DataFrame:
     """Per landed file: records, undated, not newer, appended, and the run's marks."""
     status = F.col("status")
-    return classify_records(records, prior_mark).groupBy(
+    return classify_records(records, prior_mark, marks).groupBy(
         *RUN_COLUMNS, "mark_before", "mark_after"
     ).agg(
         F.count(F.lit(1)).alias("records"),

@@ -24,17 +24,23 @@ from playstats.operators.loading import (
     late_records,
     load_report,
     loaded_records,
+    run_marks,
+    runs_from,
+    flatten_runs,
 )
+from playstats.operators.joins import small_side
 from playstats.operators.pages import newer_page_tracks, page_tracks
 from playstats.operators.staging import (
     raw_spotify_from_records,
     stage_scrobbles,
     unify_plays,
 )
-from playstats.sources.tables import TableStore
+from playstats.sources.tables import TableStore, new_tag
 
 RAW_SCROBBLES = "raw_scrobbles"
 RAW_SPOTIFY = "raw_spotify"
+# One row per landed file: its run, the run's mark and the data folder that holds its rows.
+LOADED_FILES = "loaded_files"
 PLAYS = "plays"
 LATE_SCROBBLES = "late_scrobbles"
 TOP_ARTISTS = "top_artists"
@@ -66,36 +72,72 @@ def stored_mark(store: TableStore, exclude_prefix: str | None = None) -> int | N
     )
 
 
-def append_scrobbles(store: TableStore, rows: DataFrame) -> str:
-    """Append loaded rows to ``raw_scrobbles`` and record their largest ``played_at_ts``."""
-    folder = store.append(RAW_SCROBBLES, rows)
-    store.record_max(folder, "played_at_ts")
-    return folder
+def loaded_files(store: TableStore) -> DataFrame:
+    """Landed files whose rows are in ``raw_scrobbles``: ``landed_at, batch_id, mark, folder``.
 
+    A load notes its files before it writes their rows, and a note counts once its data folder is
+    complete. So a file is known exactly when its rows are stored, also after an interrupted load.
+    """
+    if not store.exists(LOADED_FILES):
+        return store.spark.createDataFrame([], schemas.LOADED_FILES)
+    complete = [f.rsplit("/", 1)[1] for f in store.folders(RAW_SCROBBLES)]
+    return store.read(LOADED_FILES, schemas.LOADED_FILES).where(F.col("folder").isin(complete))
 
-def load_scrobbles(
-    store: TableStore, records: DataFrame, quarantine: bool = True
+
+def append_runs(
+    store: TableStore,
+    records: DataFrame,
+    files: DataFrame,
+    known: DataFrame,
+    mark: int | None,
+    tag: str,
+    quarantine: bool = False,
 ) -> DataFrame:
-    """Append every run of landed ``records`` above the stored mark; return the load report.
+    """Append the rows of ``files`` above their runs' marks in the data folder ``tag``.
 
-    The mark is read once; each run's own mark is derived from it and from the runs before it
-    (see :mod:`playstats.operators.loading`). The table is created when absent. Loading records
-    that are already loaded adds nothing, because none of them is above the mark. Rejected dated
-    records are appended to ``late_scrobbles`` when ``quarantine`` is set. The returned report
-    (rows per landed file) is lazy and uses the same fixed mark.
+    The marks are worked out once and stored; the rows, the quarantine and the returned report
+    (lazy) all use the stored ones.
     """
-    return load_new_scrobbles(store, records, quarantine)[1]
+    marks = run_marks(flatten_runs(records), mark, known)
+    noted = store.append(
+        LOADED_FILES,
+        files.join(marks, "landed_at").select(
+            "landed_at",
+            "batch_id",
+            F.col("mark_before").alias("mark"),
+            "mark_after",
+            F.lit(f"load={tag}").alias("folder"),
+        ),
+    )
+    marks = (
+        store.spark.read.schema(schemas.LOADED_FILES)
+        .parquet(noted)
+        .select("landed_at", F.col("mark").alias("mark_before"), "mark_after")
+        .distinct()
+    )
+    if quarantine:
+        store.append(LATE_SCROBBLES, late_records(records, marks=marks))
+    folder = store.append(RAW_SCROBBLES, loaded_records(records, marks=marks), tag=tag)
+    store.record_max(folder, "played_at_ts")
+    return load_report(records, marks=marks)
 
 
-def load_new_scrobbles(
+def load_scrobbles(
     store: TableStore, records: DataFrame, quarantine: bool = True
-) -> tuple[str, DataFrame]:
-    """:func:`load_scrobbles`, also returning the data folder the load appended."""
-    mark = stored_mark(store)
-    folder = append_scrobbles(store, loaded_records(records, mark))
-    if quarantine:
-        store.append(LATE_SCROBBLES, late_records(records, mark))
-    return folder, load_report(records, mark)
+) -> DataFrame:
+    """Append every landed file that is not loaded yet; return the load report.
+
+    Runs load in landing order, each above its mark: the latest play stored before the run. A
+    file that arrives later for a loaded run uses that run's mark. Files that are loaded already
+    are neither read nor reported again. Rejected dated records are appended to
+    ``late_scrobbles`` when ``quarantine`` is set. The report (rows per landed file) is lazy.
+    """
+    known = loaded_files(store)
+    new = runs_from(records, known)
+    if new is None:
+        store.ensure(RAW_SCROBBLES, schemas.RAW_SCROBBLES)
+        return load_report(records.limit(0))
+    return append_runs(store, *new, known, stored_mark(store), new_tag(), quarantine)
 
 
 def rebuild_scrobbles(store: TableStore, records: DataFrame) -> str:
@@ -106,16 +148,33 @@ def rebuild_scrobbles(store: TableStore, records: DataFrame) -> str:
     version = store.replace(RAW_SCROBBLES, loaded_records(records, None))
     for folder in store.data_folders(version):
         store.record_max(f"{version}/{folder}", "played_at_ts")
+        marks = run_marks(flatten_runs(records)).withColumnRenamed("mark_before", "mark")
+        files = records.select("landed_at", "batch_id").distinct().join(marks, "landed_at")
+        store.append(
+            LOADED_FILES,
+            files.withColumn("folder", F.lit(folder)).select(*schemas.LOADED_FILES.fieldNames()),
+        )
     return version
 
 
-def load_export(store: TableStore, export_records: DataFrame) -> DataFrame:
+def export_digest(export_records: DataFrame) -> str:
+    """Equal for equal export elements in any order."""
+    element = F.xxhash64(*schemas.EXPORT.fieldNames())
+    counted = export_records.agg(
+        F.count("*"), F.bit_xor(element), F.sum(F.pmod(element, F.lit(1_000_003)))
+    )
+    return " ".join(map(str, counted.first()))
+
+
+def load_export(
+    store: TableStore, export_records: DataFrame, note: str | None = None
+) -> DataFrame:
     """Replace ``raw_spotify`` with the qualifying plays of all export elements.
 
     A bad play length or end time fails the write, and the previous ``raw_spotify`` stays current.
     Returns the per-file report of entries read, dropped and kept (lazy).
     """
-    store.replace(RAW_SPOTIFY, raw_spotify_from_records(export_records))
+    store.replace(RAW_SPOTIFY, raw_spotify_from_records(export_records), note=note)
     return export_load_report(export_records)
 
 
@@ -129,22 +188,48 @@ def with_play_month(plays: DataFrame) -> DataFrame:
     return plays.withColumn(PLAY_MONTH, month_start("played_date"))
 
 
-def write_plays(store: TableStore, plays: DataFrame) -> str:
+def write_plays(store: TableStore, plays: DataFrame, note: str | None = None) -> str:
     """Replace ``plays``, partitioned by month and sorted by day within each file.
 
     Date-range queries then skip whole months at planning time and, inside a month, Parquet
     row groups outside the range. The month column is derived, so no shuffle is needed.
     """
     return store.replace(
-        PLAYS, with_play_month(plays), partition_by=[PLAY_MONTH], sort_within=["played_date"]
+        PLAYS,
+        with_play_month(plays),
+        partition_by=[PLAY_MONTH],
+        sort_within=["played_date"],
+        note=note,
     )
 
 
-def append_plays(store: TableStore, staged: DataFrame) -> str:
-    """Append staged plays to the stored ``plays``, in its month partitions."""
-    return store.append(
-        PLAYS, with_play_month(staged), partition_by=[PLAY_MONTH], sort_within=["played_date"]
-    )
+def raw_folders(store: TableStore) -> list[str]:
+    """All data folders that ``plays`` is made of."""
+    return store.folders(RAW_SCROBBLES) + store.folders(RAW_SPOTIFY)
+
+
+def staged_folders(store: TableStore, but: str | None = None) -> set[str]:
+    """The raw data folders whose rows are in ``plays``.
+
+    Those staged by the stream named ``but`` are left out.
+    """
+    version = store.current(PLAYS)
+    if version is None:
+        return set()
+    found = set((store.note(PLAYS) or "").split("\n"))
+    for tag, inputs in store.noted_inputs(version).items():
+        if but is None or not tag.startswith(f"s{but}-"):
+            found.update(inputs)
+    return found - {""}
+
+
+def append_staged(store: TableStore, folders: list[str], tz: str = DEFAULT_TZ) -> None:
+    """Stage whole data folders of ``raw_scrobbles`` into the existing ``plays``."""
+    read = store.spark.read.schema(schemas.RAW_SCROBBLES)
+    rows = stage_scrobbles(read.parquet(*(f"{store.root}/{f}" for f in folders)), tz)
+    tag = new_tag()
+    store.note_inputs(store.current(PLAYS), tag, folders)
+    store.append(PLAYS, with_play_month(rows), [PLAY_MONTH], ["played_date"], tag)
 
 
 def read_plays(store: TableStore) -> DataFrame:
@@ -153,21 +238,26 @@ def read_plays(store: TableStore) -> DataFrame:
 
 
 def stage_plays(store: TableStore, tz: str = DEFAULT_TZ) -> str:
-    """Rebuild ``plays`` from the stored raw tables."""
+    """Rebuild ``plays`` from the stored raw tables, noting the data folders it holds."""
+    folders = raw_folders(store)
     plays = unify_plays(
         store.read(RAW_SCROBBLES, schemas.RAW_SCROBBLES),
         store.read(RAW_SPOTIFY, schemas.RAW_SPOTIFY),
         tz,
     )
-    return write_plays(store, plays)
+    return write_plays(store, plays, "\n".join(folders))
 
 
 def rebuild_summaries(store: TableStore) -> None:
-    """Rebuild the three summary tables from ``plays``."""
-    plays = read_plays(store)
-    store.replace(TOP_ARTISTS, summaries.artist_summary(plays))
-    store.replace(TOP_TRACKS, summaries.track_summary(plays))
-    store.replace(LISTENING_DURATION, summaries.daily_calendar(plays))
+    """Rebuild those of the three summary tables that were not made from the present ``plays``."""
+    plays, state = read_plays(store), store.state(PLAYS)
+    for name, summary in (
+        (TOP_ARTISTS, summaries.artist_summary),
+        (TOP_TRACKS, summaries.track_summary),
+        (LISTENING_DURATION, summaries.daily_calendar),
+    ):
+        if store.note(name) != state:
+            store.replace(name, summary(plays), note=state)
 
 
 def table_counts(store: TableStore, names: list[str]) -> DataFrame:
@@ -194,37 +284,29 @@ def refresh(
 ) -> DataFrame:
     """The daily entry point; returns the row count of every stored table.
 
-    Loads new API runs, makes sure ``raw_spotify`` exists (loading the export when one is given
-    and the table is absent, else creating it empty), then rebuilds ``plays`` and the summaries
-    and publishes all tables to ``dest`` when set. When nothing new was loaded and every table
-    exists, the rebuild is skipped, so a rerun changes no table.
+    Loads the landed files that are not loaded yet, and the export if its elements differ from
+    those loaded last (without one, ``raw_spotify`` is created empty). ``plays`` and the summaries
+    note what they were made from and are rebuilt if that has changed, so a rerun changes no table
+    and a run after an interrupted one completes it. All tables are published to ``dest`` if set.
 
-    With ``incremental``, an existing ``plays`` is not rebuilt: only the rows this load appended
-    to ``raw_scrobbles`` are staged and appended to it, so the daily cost follows the new data
-    rather than the whole history. The result is the same table.
+    With ``incremental``, only new API rows are staged and appended to an existing ``plays``, so
+    the daily cost follows the new data rather than the whole history. The result is the same.
     """
-    before = store.current(RAW_SCROBBLES)
-    mark_before = stored_mark(store)
-    appended, _ = load_new_scrobbles(store, records)
-    spotify_created = not store.exists(RAW_SPOTIFY)
-    if spotify_created:
-        if export_records is not None:
-            load_export(store, export_records)
-        else:
-            ensure_raw_spotify(store)
-    changed = (
-        spotify_created
-        or before is None
-        or stored_mark(store) != mark_before
-        or not all(store.exists(t) for t in REFRESH_TABLES)
-    )
-    if changed:
-        if incremental and before is not None and not spotify_created and store.exists(PLAYS):
-            new_rows = store.spark.read.schema(schemas.RAW_SCROBBLES).parquet(appended)
-            append_plays(store, stage_scrobbles(new_rows, tz))
-        else:
-            stage_plays(store, tz)
-        rebuild_summaries(store)
+    load_scrobbles(store, records)
+    if export_records is not None:
+        digest = export_digest(export_records)
+        if store.note(RAW_SPOTIFY) != digest:
+            load_export(store, export_records, digest)
+    ensure_raw_spotify(store)
+    wanted, staged = set(raw_folders(store)), staged_folders(store)
+    missing = sorted(wanted - staged)
+    api_only = all(f.startswith(f"{RAW_SCROBBLES}/") for f in missing)
+    if incremental and store.exists(PLAYS) and staged <= wanted and api_only:
+        if missing:
+            append_staged(store, missing, tz)
+    elif wanted != staged or not store.exists(PLAYS):
+        stage_plays(store, tz)
+    rebuild_summaries(store)
     if dest:
         publish_snapshot(store, dest, REFRESH_TABLES)
     return table_counts(store, REFRESH_TABLES)
@@ -252,6 +334,16 @@ def _landing_folder(landing: str, prefix: str) -> str:
     return f"{landing.rstrip('/')}/{prefix}-{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:8]}"
 
 
+def _land(tracks: DataFrame, pages: DataFrame, folder: str) -> None:
+    """Write the unmodified text of track records: a fetch is a landed file and its run.
+
+    The folder names carry both, and the loads read them from there.
+    """
+    runs = pages.groupBy("fetch_id").agg(F.unix_micros(F.max("fetched_at")).alias("run"))
+    lines = tracks.select("fetch_id", "record").join(small_side(runs), "fetch_id")
+    lines.write.partitionBy("run", "fetch_id").text(folder)
+
+
 def land_api_pages(pages: DataFrame, landing: str) -> tuple[str, DataFrame]:
     """Land the track records of raw pages, unmodified, as JSON Lines: one folder per fetch.
 
@@ -259,7 +351,7 @@ def land_api_pages(pages: DataFrame, landing: str) -> tuple[str, DataFrame]:
     """
     folder = _landing_folder(landing, "pages")
     tracks = page_tracks(pages)
-    tracks.select("fetch_id", "record").write.partitionBy("fetch_id").text(folder)
+    _land(tracks, pages, folder)
     return folder, tracks.drop("record")
 
 
@@ -270,7 +362,7 @@ def land_new_page_tracks(
     mark = high_water_mark(raw_scrobbles).scalar()
     newer = newer_page_tracks(page_tracks(pages), mark)
     folder = _landing_folder(landing, "new-tracks")
-    newer.select("fetch_id", "record").write.partitionBy("fetch_id").text(folder)
+    _land(newer, pages, folder)
     return folder, newer.drop("record")
 
 
@@ -279,10 +371,8 @@ __all__ = [
     "land_api_pages",
     "land_new_page_tracks",
     "load_export",
-    "load_new_scrobbles",
     "load_scrobbles",
     "publish_snapshot",
-    "append_plays",
     "read_plays",
     "read_snapshot",
     "rebuild_scrobbles",

@@ -85,6 +85,17 @@ RAW_SCROBBLES = T.StructType(
     ]
 )
 
+# Landed API files and the load that stored them.
+LOADED_FILES = T.StructType(
+    [
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("mark", T.LongType()),
+        T.StructField("mark_after", T.LongType()),
+        T.StructField("folder", T.StringType()),
+    ]
+)
+
 RAW_SPOTIFY = T.StructType(
     [
         T.StructField("artist_name", T.StringType()),

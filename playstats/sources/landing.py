@@ -41,13 +41,34 @@ def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
     return landing_table(spark, root, "api_pages")
 
 
+def with_run(records: DataFrame) -> DataFrame:
+    """Landed records with ``batch_id`` and ``landed_at``, from the folder names if need be.
+
+    Tracks landed from raw pages lie in folders ``run=<microseconds>/fetch_id=<id>``.
+    """
+    path = F.col("_metadata.file_path")
+    fetch = F.regexp_extract(path, r"/fetch_id=(-?\d+)/", 1).try_cast("long")
+    run = F.regexp_extract(path, r"/run=(-?\d+)/", 1).try_cast("long")
+    return records.select(
+        *(
+            F.coalesce("batch_id", fetch).alias(name)
+            if name == "batch_id"
+            else F.coalesce("landed_at", F.timestamp_micros(run)).alias(name)
+            if name == "landed_at"
+            else F.col(name)
+            for name in schemas.LANDED_TRACK.fieldNames()
+        )
+    )
+
+
 def read_scrobble_json(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Track records from landed JSON: one row per element of an array file (``multiline``), or
     per line of a JSON Lines file. A malformed file fails the read."""
-    return (
+    return with_run(
         spark.read.schema(schemas.LANDED_TRACK)
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", "true")
         .json(path)
     )
 
@@ -56,8 +77,8 @@ def read_page_responses(spark: SparkSession, path: str) -> DataFrame:
     """Raw API page responses saved as JSON files (one response object per file, or JSON Lines).
 
     Returns one row per response with the header texts and the track list kept as JSON text, the
-    layout of the ``api_pages`` table: ``page``, ``perPage``, ``total``, ``totalPages``, ``user``
-    and ``track``. The file name identifies the page.
+    layout of the ``api_pages`` table. A folder of files is one fetch, a file's time the time it
+    was fetched; the ids are hashes of the paths.
     """
     return (
         spark.read.schema(schemas.PAGE)
@@ -65,6 +86,9 @@ def read_page_responses(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .json(path)
         .select(
+            F.xxhash64("_metadata.file_path").alias("page_id"),
+            F.xxhash64(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).alias("fetch_id"),
+            F.col("_metadata.file_modification_time").alias("fetched_at"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("recenttracks.@attr.user").alias("user"),
             F.col("recenttracks.@attr.page").alias("page"),

@@ -218,6 +218,27 @@ class TableStore:
         version = self.current(name)
         return version and _read_text(self.spark, f"{version}/_NOTE")
 
+    def folders(self, name: str) -> list[str]:
+        """The complete data folders of a table's current version, relative to the store."""
+        version = self.current(name)
+        if version is None:
+            return []
+        return [f"{name}/{version.rsplit('/', 1)[1]}/{c}" for c in self.data_folders(version)]
+
+    def note_inputs(self, version: str, tag: str, inputs: list[str]) -> None:
+        """Before a data folder is written: what it will be made of."""
+        _write_text(self.spark, f"{version}/_inputs/{tag}", "\n".join(inputs))
+
+    def noted_inputs(self, version: str) -> dict[str, list[str]]:
+        """The inputs noted for each complete data folder."""
+        noted = {p.rsplit("/", 1)[1] for p in _glob(self.spark, f"{version}/_inputs/*")}
+        tags = [c.removeprefix(f"{_LOAD}=") for c in self.data_folders(version)]
+        return {
+            t: (_read_text(self.spark, f"{version}/_inputs/{t}") or "").split("\n")
+            for t in tags
+            if t in noted
+        }
+
     def state(self, name: str) -> str:
         """Names the exact content of a table: its version and complete data folders."""
         version = self.current(name)
@@ -278,11 +299,14 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         sort_within: list[str] | None = None,
+        inputs: list[str] | None = None,
     ) -> str | None:
         """Exactly-once micro-batch append; returns the new folder, or None for a replay."""
         if self.batch_done(version, stream, batch_id):
             return None
         folder = f"{version}/{self.batch_prefix(stream, batch_id)}{_stamp()}"
+        if inputs is not None:
+            self.note_inputs(version, folder.rsplit(f"{_LOAD}=", 1)[1], inputs)
         self._write(df, folder, "errorifexists", partition_by, sort_within)
         return folder
 

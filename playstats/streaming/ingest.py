@@ -16,23 +16,36 @@ landed and stops, which suits a scheduled run.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playstats import schemas
 from playstats.functions.clocks import DEFAULT_TZ
-from playstats.operators.loading import loaded_records
+from playstats.operators.loading import runs_from
 from playstats.operators.staging import raw_spotify_from_records, stage_export, stage_scrobbles
 from playstats.plans.jobs import (
     PLAY_MONTH,
     PLAYS,
     RAW_SCROBBLES,
     RAW_SPOTIFY,
+    append_runs,
+    loaded_files,
+    raw_folders,
+    stage_plays,
+    staged_folders,
     stored_mark,
     with_play_month,
 )
-from playstats.sources.tables import TableStore
+from playstats.sources.landing import with_run
+from playstats.sources.tables import TableStore, new_tag
+
+
+def _origin(kind: str, checkpoint: str) -> str:
+    """Names a stream by its checkpoint: batch numbers restart with a new one."""
+    return f"{kind}-{zlib.crc32(checkpoint.rstrip('/').encode()):08x}"
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -68,8 +81,9 @@ def stream_scrobbles(
 ) -> StreamingQuery:
     """Load landed API record files (JSON Lines with ``batch_id`` and ``landed_at``) as they arrive.
 
-    Runs must land in ascending ``landed_at``. Each micro-batch reads the stored mark once,
-    excluding its own earlier attempt, and loads its runs exactly as the batch load does.
+    Runs must land in ascending ``landed_at``. A run's mark is fixed by the first micro-batch that
+    holds some of its files and used for the rest, so the result does not depend on how the files
+    are dealt to micro-batches, and equals the batch load.
     """
     source = (
         spark.readStream.schema(schemas.LANDED_TRACK)
@@ -78,17 +92,22 @@ def stream_scrobbles(
     )
     if max_files_per_trigger:
         source = source.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = source.json(landing)
+    records = with_run(source.json(landing))
+
+    origin = _origin("scrobbles", checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         version = store.ensure(RAW_SCROBBLES, schemas.RAW_SCROBBLES)
-        if store.batch_done(version, "scrobbles", batch_id):
+        if store.batch_done(version, origin, batch_id):
             return
         # The mark leaves out any incomplete earlier attempt of this same batch.
-        mark = stored_mark(store, exclude_prefix=store.batch_prefix("scrobbles", batch_id))
-        folder = store.append_batch(version, "scrobbles", batch_id, loaded_records(batch, mark))
-        if folder:
-            store.record_max(folder, "played_at_ts")
+        prefix = store.batch_prefix(origin, batch_id)
+        mark = stored_mark(store, exclude_prefix=prefix)
+        none_known = store.spark.createDataFrame([], schemas.LOADED_FILES)
+        new = runs_from(batch, none_known)
+        if new:
+            begun = loaded_files(store).where(F.col("folder").startswith(f"load=s{origin}-"))
+            append_runs(store, *new, begun, mark, prefix.removeprefix("load=") + new_tag())
 
     return _start(records, load, checkpoint, available_now)
 
@@ -115,7 +134,7 @@ def stream_export(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         version = store.ensure(RAW_SPOTIFY, schemas.RAW_SPOTIFY)
-        store.append_batch(version, "export", batch_id, raw_spotify_from_records(batch))
+        store.append_batch(version, _origin("export", checkpoint), batch_id, raw_spotify_from_records(batch))
 
     return _start(records, load, checkpoint, available_now)
 
@@ -127,23 +146,41 @@ def stream_plays(
     tz: str = DEFAULT_TZ,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stage new ``raw_scrobbles`` and ``raw_spotify`` rows into ``plays`` without rebuilds."""
-    api = stage_scrobbles(table_stream(spark, store, RAW_SCROBBLES, schemas.RAW_SCROBBLES), tz)
-    export = stage_export(table_stream(spark, store, RAW_SPOTIFY, schemas.RAW_SPOTIFY))
-    staged = api.unionByName(export)
+    """Stage new ``raw_scrobbles`` and ``raw_spotify`` rows into ``plays`` without rebuilds.
+
+    Data folders that ``plays`` holds already are skipped, whoever staged them. If it holds rows of
+    a raw table that was replaced since, it is rebuilt once before the stream starts.
+    """
+    api = table_stream(spark, store, RAW_SCROBBLES, schemas.RAW_SCROBBLES)
+    export = table_stream(spark, store, RAW_SPOTIFY, schemas.RAW_SPOTIFY)
+    if not staged_folders(store) <= set(raw_folders(store)):
+        stage_plays(store, tz)
+    origin = _origin("plays", checkpoint)
+    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/v[^/]+/load=[^/]+)/", 1)
+    rows = api.select("*", folder.alias("folder")).unionByName(
+        export.select("*", folder.alias("folder")), allowMissingColumns=True
+    )
 
     def append(batch: DataFrame, batch_id: int) -> None:
         version = store.ensure(PLAYS, schemas.PLAYS, [PLAY_MONTH])
+        found = {r["folder"] for r in batch.select("folder").distinct().collect()}
+        new = sorted(found - staged_folders(store, but=origin))
+        fresh = batch.where(F.col("folder").isin(new))
+        of_api = F.col("folder").startswith(f"{RAW_SCROBBLES}/")
+        staged = stage_scrobbles(fresh.where(of_api), tz).unionByName(
+            stage_export(fresh.where(~of_api))
+        )
         store.append_batch(
             version,
-            "plays",
+            origin,
             batch_id,
-            with_play_month(batch),
+            with_play_month(staged),
             partition_by=[PLAY_MONTH],
             sort_within=["played_date"],
+            inputs=new,
         )
 
-    return _start(staged, append, checkpoint, available_now)
+    return _start(rows, append, checkpoint, available_now)
 
 
 def landed_record_lines(records: DataFrame) -> DataFrame:

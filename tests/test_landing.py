@@ -51,12 +51,11 @@ def test_page_responses_and_export_files(spark, tmp_path):
     folder.mkdir()
     (folder / "p1.json").write_text(json.dumps(first, indent=1))
     (folder / "p2.json").write_text(json.dumps(second, indent=1))
-    responses = read_page_responses(spark, str(folder)).withColumnsRenamed(
-        {"file_name": "page_id"}
-    ).selectExpr("*", "1L AS fetch_id")
+    responses = read_page_responses(spark, str(folder))
+    assert responses.select("fetch_id").distinct().count() == 1
     tracks = sorted(
         (r["track_name"], r["uts"], r["now_playing"])
-        for r in pages.page_tracks(responses.selectExpr("*", "page_id")).collect()
+        for r in pages.page_tracks(responses).collect()
     )
     assert tracks == [("A", "10", False), ("B", None, True), ("C", "5", False)]
     totals = {r["page"]: (r["elements"], r["dated"]) for r in pages.page_totals(responses).collect()}
