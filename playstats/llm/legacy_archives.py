@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.llm.staging import stored
+from playstats.operators.joins import small_side
 
 #: Smaller payloads are always stored.
 LEAST_BYTES = 100
@@ -123,7 +124,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
 def http_header(name: str) -> Column:
     """A header of an archived HTTP response, or NULL."""
-    found = F.regexp_extract(F.col("head").cast("string"), rf"(?im)^{re.escape(name)}: *(.*?)\r$", 1)
+    found = F.regexp_extract(F.col("head").cast("string"), rf"(?im)^{re.escape(name)}: *([^\r\n]*)", 1)
     return F.when(found != "", found)
 
 
@@ -141,7 +142,8 @@ def write_warc(captures: DataFrame, path: str, *order: Column) -> None:
         .where("n > 1")
         .select("digest", "first")
     )
-    known = captures.join(firsts, "digest", "left")
+    # Few payloads repeat, as a rule; then no payload moves.
+    known = captures.join(small_side(firsts), "digest", "left")
     revisit = F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False))
     http = F.length("head") > 0
     body = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
