@@ -1,14 +1,17 @@
 """Groups of near-duplicate documents: banded signatures, exact checks, connected components.
 
 Equal texts are one text from the start. Texts that agree in a band of their signatures share a
-bucket. Every member is first compared with one member chosen at random per bucket, which already
-connects large groups of copies with few comparisons. What is then still apart within a bucket is
-compared pair by pair; crowded buckets are parted by a second band first, so that texts that only
-share a common passage do not meet in all pairs.
+bucket. In a few turns every text is compared with the closest of some members chosen at random,
+one per bucket, which connects large groups of copies with one comparison per text and turn. What
+is then still apart within a bucket is compared pair by pair, inside the join: first bits of the
+signatures, then shingles. Crowded buckets are parted by a second band first, so that texts that
+only share a common passage do not meet in all pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,11 @@ SIMILARITY = 80
 #: Bands of the signature and coordinates in each: a pair at the least similarity shares no band
 #: once in 9,000 cases, a more similar one almost never.
 BANDS, ROWS = 23, 5
+#: Signature bits in which two texts may differ to be compared exactly. At the least similarity they
+#: differ in 23 on average, with a standard deviation of 5.5.
+BITS_APART = 50
+#: Turns in which every text is compared with one other.
+TURNS = 3
 #: Comparisons per member from which a bucket is parted before its members are compared.
 CROWD = 16
 
@@ -46,9 +54,20 @@ def _chunks(texts: pd.Series):
         yield len(lengths), *shingle_codes(hashes, lengths)
 
 
-@F.pandas_udf(T.StructType().add("size", T.IntegerType()).add("bands", T.ArrayType(T.LongType())))
+def _bits(drawn: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate, as four whole numbers per text."""
+    pairs = np.concatenate([drawn & np.uint64(1), drawn >> np.uint64(1) & np.uint64(1)], axis=1)
+    padded = np.zeros((len(drawn), 256), np.uint8)
+    padded[:, : pairs.shape[1]] = pairs
+    return np.packbits(padded, axis=1).view(np.int64)
+
+
+_LONGS = T.ArrayType(T.LongType())
+
+
+@F.pandas_udf(T.StructType().add("size", T.IntegerType()).add("bands", _LONGS).add("bits", _LONGS))
 def _sketch(texts: pd.Series) -> pd.DataFrame:
-    sizes, bands = [], []
+    sizes, bands, bits = [], [], []
     for n, codes, owner in _chunks(texts):
         drawn = signatures(codes, np.ones(len(codes)), owner, n, BANDS * ROWS)
         mixer = np.arange(1, 2 * BANDS * ROWS, 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -56,7 +75,8 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
         size = np.bincount(owner, minlength=n)
         sizes.extend(size)
         bands.extend(key if s else key[:0] for key, s in zip(keys, size, strict=True))
-    return pd.DataFrame({"size": sizes, "bands": bands})
+        bits.extend(_bits(drawn))
+    return pd.DataFrame({"size": sizes, "bands": bands, "bits": bits})
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -76,11 +96,11 @@ def _text_key(text: Column) -> Column:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, size, bands`` of every document; equal texts have equal keys."""
+    """``doc_id, key, size, bands, bits`` of every document; equal texts have equal keys."""
     sketch = docs.select(
         "doc_id", _text_key(F.col("text")).alias("key"), _sketch(F.col("text").cast("binary")).alias("s")
     )
-    return stored(sketch.select("doc_id", "key", "s.size", "s.bands"))
+    return stored(sketch.select("doc_id", "key", "s.*"))
 
 
 def _shingle_table(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -100,10 +120,11 @@ def _similar(first: str, second: str) -> Column:
     return common * (100 + SIMILARITY) >= SIMILARITY * (F.size(first) + F.size(second))
 
 
-def _similar_pairs(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of text keys that are near duplicates."""
-    met = pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
-    return stored(met.where(_similar("of_a", "of_b")).select("a", "b"))
+def _similar_parts(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The parts, as links ``a, b``, of those pairs ``key, other`` that are near duplicates."""
+    met = pairs.join(shingles, "key").join(shingles.toDF("other", "of_other"), "other")
+    similar = met.where(_similar("shingles", "of_other"))
+    return stored(similar.select(F.col("part").alias("a"), F.col("other_part").alias("b")).distinct())
 
 
 def _id() -> Column:
@@ -140,63 +161,76 @@ def components(links: DataFrame) -> DataFrame:
     return names
 
 
-def _sizes_allow(other: str) -> Column:
-    return 100 * F.least("size", other) >= SIMILARITY * F.greatest("size", other)
+def _may_be_similar() -> Column:
+    """Do the sizes and signature bits of a text and an ``other_`` one allow enough similarity?"""
+    sizes = 100 * F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
+    return sizes & (_bits_apart() <= BITS_APART)
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """``key, size, band, bucket`` of every text and band in which another text has a part."""
-    rows = texts.select("key", "size", F.posexplode("bands").alias("band", "bucket"))
-    shared = stored(
-        texts.select(F.explode("bands").alias("bucket")).groupBy("bucket").count().where("count > 1")
-    )
-    return stored(rows.join(shared.select("bucket"), "bucket"))
+def _bits_apart() -> Column:
+    apart = [F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(4)]
+    return reduce(Column.__add__, apart)
 
 
-def _star_pairs(buckets: DataFrame) -> DataFrame:
-    """Every member of a bucket with the member that a hash of bucket and text puts first."""
-    order = F.xxhash64("bucket", "key").alias("o")
-    leaders = (
-        buckets.groupBy("bucket")
-        .agg(F.min(F.struct(order, "key", "size")).alias("first"))
-        .select("bucket", F.col("first.key").alias("leader"), F.col("first.size").alias("of"))
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``key, band, bucket, size, bits`` of every text and band that another text agrees with."""
+    rows = texts.select("key", F.posexplode("bands").alias("band", "bucket"))
+    shared = stored(rows.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return stored(rows.join(shared, "bucket").join(texts.select("key", "size", "bits"), "key"))
+
+
+def _closest_of_some(rows: DataFrame, turn: int) -> DataFrame:
+    """Every text with the closest of the members that a hash puts first in its buckets."""
+    order = F.xxhash64(F.lit(turn), "bucket", "key").alias("order")
+    first = F.min(F.struct(order, "key", "size", "bits", "part")).alias("first")
+    leaders = rows.groupBy("bucket").agg(first).select(
+        "bucket",
+        *(F.col(f"first.{n}").alias(f"other_{n}") for n in ("key", "size", "bits", "part")),
     )
+    closest = F.min(F.struct(_bits_apart().alias("apart"), "other_key", "other_part", "part"))
     return stored(
-        buckets.join(stored(leaders), "bucket")
-        .where((F.col("key") != F.col("leader")) & _sizes_allow("of"))
-        .select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-        .distinct()
+        rows.join(stored(leaders), "bucket")
+        .where((F.col("part") != F.col("other_part")) & _may_be_similar())
+        .groupBy("key")
+        .agg(closest.alias("c"))
+        .select("key", F.col("c.other_key").alias("other"), "c.part", "c.other_part")
     )
 
 
-def _links_apart(buckets: DataFrame, names: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Near duplicates ``a, b`` that share a bucket but no component yet.
+def _links_apart(rows: DataFrame, texts: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The parts, as links ``a, b``, of all near duplicates that share a bucket, but no part yet.
 
-    The join compares the shingles, so it returns links only, not all pairs. A bucket with many
-    pairs for its size is parted by the texts' later bands first: similar texts share several.
+    Rows without any partner of similar bits go first. The join of the others compares their
+    shingles, so it returns links only, not all pairs. A bucket with many pairs for its size is
+    parted by the texts' later bands first: similar texts share several.
     """
-    rows = buckets.join(names, "key", "left").withColumn("part", F.coalesce("component", "key"))
     apart = _apart(rows)
     few = F.col("pairs") <= CROWD * F.col("n")
     later = F.slice("bands", F.col("band") + 2, F.lit(BANDS))
     parted = (
         apart.where(~few)
         .join(texts.select("key", "bands"), "key")
-        .select("key", "size", "part", "band", "bucket", F.posexplode(later).alias("next", "other"))
-        .withColumn("bucket", F.xxhash64("bucket", "next", "other"))
+        .select("key", "size", "bits", "part", "band", "bucket", F.posexplode(later).alias("next", "also"))
+        .withColumn("bucket", F.xxhash64("bucket", "next", "also"))
     )
-    columns = ["band", "bucket", "key", "size", "part"]
+    columns = ["band", "bucket", "key", "size", "bits", "part"]
     met = stored(apart.where(few).select(columns).union(_apart(parted).select(columns)))
-    met = met.join(_shingle_table(docs, texts, met.select("key")), "key")
-    second = met.toDF(*(n if n in ("band", "bucket") else f"other_{n}" for n in met.columns))
+    together = (F.col("band") == F.col("other_band")) & (F.col("bucket") == F.col("other_bucket"))
+    partner = together & (F.col("part") != F.col("other_part")) & _may_be_similar()
+    suspects = stored(met.join(_as_other(met.drop("key")), partner, "left_semi"))
+    suspects = stored(suspects.join(shingles, "key").drop("key"))
+    similar = _may_be_similar() & _similar("shingles", "other_shingles")
     return stored(
-        met.join(second, ["band", "bucket"])
-        .where((F.col("part") < F.col("other_part")) & _sizes_allow("other_size"))
-        .where(_similar("shingles", "other_shingles"))
-        .select(F.col("key").alias("a"), F.col("other_key").alias("b"))
+        suspects.join(_as_other(suspects), together & (F.col("part") < F.col("other_part")) & similar)
+        .select(F.col("part").alias("a"), F.col("other_part").alias("b"))
+        .distinct()
     )
 
 
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
 def _apart(rows: DataFrame) -> DataFrame:
     """The rows in buckets that hold several parts, with ``n`` members and ``pairs`` to compare."""
     open_buckets = stored(
@@ -210,14 +244,31 @@ def _apart(rows: DataFrame) -> DataFrame:
     return stored(rows.join(open_buckets, ["band", "bucket"]))
 
 
+def _parts(buckets: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key, part`` of every text in a bucket: linked texts have the same part."""
+    parts = stored(buckets.select("key").distinct().withColumn("part", F.col("key")))
+    shingles = _shingle_table(docs, texts, parts.select("key"))
+    for turn in range(TURNS + 1):
+        rows = buckets.join(parts, "key")
+        if turn < TURNS:
+            links = _similar_parts(_closest_of_some(rows, turn), shingles)
+        else:
+            links = _links_apart(rows, texts, shingles)
+        if not links.isEmpty():
+            names = components(links).withColumnRenamed("key", "part")
+            part = F.coalesce("component", "part").alias("part")
+            parts = stored(parts.join(names, "part", "left").select("key", part))
+    return parts
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size`` and the text's ``key``.
 
     ``class_id`` is the smallest id in the document's class. Two texts belong together if they
     are equal, or share 0.8 or more of their distinct five-word shingles (a shorter text is one
-    shingle), directly or through others. Texts without words, NULL among them, count as equal. Documents with a
-    NULL id are classed too; a class without any id has a NULL ``class_id``. Repeated rows stay
-    repeated. An empty table gives an empty result.
+    shingle), directly or through others. Texts without words, NULL among them, count as equal.
+    Documents with a NULL id are classed too; a class without any id has a NULL ``class_id``.
+    Repeated rows stay repeated. An empty table gives an empty result.
     """
     sketches = _sketches(docs)
     texts = stored(
@@ -226,18 +277,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             F.first("size").alias("size"),
             F.first("bands").alias("bands"),
+            F.first("bits").alias("bits"),
         )
     ).withColumn("id", _id())
-    buckets = _shared_buckets(texts)
-    pairs = _star_pairs(buckets)
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    names = components(_similar_pairs(pairs, _shingle_table(docs, texts, paired)))
-    further = _links_apart(buckets, names, docs, texts)
-    if not further.isEmpty():
-        known = names.select(F.col("key").alias("a"), F.col("component").alias("b"))
-        names = components(known.union(further))
-    classed = texts.join(names, "key", "left").withColumn(
-        "component", F.coalesce("component", "key")
+    parts = _parts(_shared_buckets(texts), docs, texts)
+    classed = texts.select("key", "doc_id", "copies").join(parts, "key", "left").withColumn(
+        "component", F.coalesce("part", "key")
     )
     classes = stored(
         classed.groupBy("component").agg(
