@@ -30,7 +30,7 @@ BANDS, ROWS = 23, 5
 #: differ in 23 on average, with a standard deviation of 5.5.
 BITS_APART = 50
 #: Turns in which every text is compared with one other.
-TURNS = 3
+TURNS = 2
 #: Comparisons per member from which a bucket is parted before its members are compared.
 CROWD = 16
 
@@ -103,15 +103,25 @@ def _sketches(docs: DataFrame) -> DataFrame:
     return stored(sketch.select("doc_id", "key", "s.*"))
 
 
-def _shingle_table(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """``key, shingles`` for the given text keys, each from one of the documents with that text."""
+def _two_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows, stored, under their names and under ``other_`` names, to be joined.
+
+    Both sides rename every column, so their plans are alike and Spark shuffles the rows once.
+    """
+    names = rows.columns
+    both = stored(rows.toDF(*(f"stored_{name}" for name in names)))
+    return both.toDF(*names), both.toDF(*(f"other_{name}" for name in names))
+
+
+def _shingle_table(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of ``key, shingles`` for the given keys, each from one document with that text."""
     wanted = texts.join(keys.distinct(), "key", "left_semi").select("key", "id")
     one_each = (
         docs.select(_id().alias("id"), _text_key(F.col("text")).alias("key"), "text")
         .join(wanted, ["id", "key"], "left_semi")
         .dropDuplicates(["id", "key"])
     )
-    return stored(one_each.select("key", _shingles(F.col("text").cast("binary")).alias("shingles")))
+    return _two_sides(one_each.select("key", _shingles(F.col("text").cast("binary")).alias("shingles")))
 
 
 def _similar(first: str, second: str) -> Column:
@@ -120,10 +130,10 @@ def _similar(first: str, second: str) -> Column:
     return common * (100 + SIMILARITY) >= SIMILARITY * (F.size(first) + F.size(second))
 
 
-def _similar_parts(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The parts, as links ``a, b``, of those pairs ``key, other`` that are near duplicates."""
-    met = pairs.join(shingles, "key").join(shingles.toDF("other", "of_other"), "other")
-    similar = met.where(_similar("shingles", "of_other"))
+def _similar_parts(pairs: DataFrame, shingles: DataFrame, others: DataFrame) -> DataFrame:
+    """The parts, as links ``a, b``, of those pairs ``key, other_key`` that are near duplicates."""
+    met = pairs.join(shingles, "key").join(others, "other_key")
+    similar = met.where(_similar("shingles", "other_shingles"))
     return stored(similar.select(F.col("part").alias("a"), F.col("other_part").alias("b")).distinct())
 
 
@@ -193,7 +203,7 @@ def _closest_of_some(rows: DataFrame, turn: int) -> DataFrame:
         .where((F.col("part") != F.col("other_part")) & _may_be_similar())
         .groupBy("key")
         .agg(closest.alias("c"))
-        .select("key", F.col("c.other_key").alias("other"), "c.part", "c.other_part")
+        .select("key", "c.other_key", "c.part", "c.other_part")
     )
 
 
@@ -217,20 +227,17 @@ def _links_apart(rows: DataFrame, texts: DataFrame, shingles: DataFrame) -> Data
     met = stored(apart.where(few).select(columns).union(_apart(parted).select(columns)))
     together = (F.col("band") == F.col("other_band")) & (F.col("bucket") == F.col("other_bucket"))
     partner = together & (F.col("part") != F.col("other_part")) & _may_be_similar()
-    suspects = stored(met.join(_as_other(met.drop("key")), partner, "left_semi"))
-    suspects = stored(suspects.join(shingles, "key").drop("key"))
+    others = met.drop("key").toDF(*(f"other_{name}" for name in columns if name != "key"))
+    suspects = stored(met.join(others, partner, "left_semi"))
+    suspects, others = _two_sides(suspects.join(shingles, "key").drop("key"))
     similar = _may_be_similar() & _similar("shingles", "other_shingles")
     return stored(
-        suspects.join(_as_other(suspects), together & (F.col("part") < F.col("other_part")) & similar)
+        suspects.join(others, together & (F.col("part") < F.col("other_part")) & similar)
         .select(F.col("part").alias("a"), F.col("other_part").alias("b"))
         .distinct()
     )
 
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
-
-
 def _apart(rows: DataFrame) -> DataFrame:
     """The rows in buckets that hold several parts, with ``n`` members and ``pairs`` to compare."""
     open_buckets = stored(
@@ -247,11 +254,11 @@ def _apart(rows: DataFrame) -> DataFrame:
 def _parts(buckets: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``key, part`` of every text in a bucket: linked texts have the same part."""
     parts = stored(buckets.select("key").distinct().withColumn("part", F.col("key")))
-    shingles = _shingle_table(docs, texts, parts.select("key"))
+    shingles, others = _shingle_table(docs, texts, parts.select("key"))
     for turn in range(TURNS + 1):
         rows = buckets.join(parts, "key")
         if turn < TURNS:
-            links = _similar_parts(_closest_of_some(rows, turn), shingles)
+            links = _similar_parts(_closest_of_some(rows, turn), shingles, others)
         else:
             links = _links_apart(rows, texts, shingles)
         if not links.isEmpty():
