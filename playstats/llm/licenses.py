@@ -1,15 +1,20 @@
 """Finding licence notices by comparing passages with templates.
 
-Lines and paragraphs are compared with each template by the Dice coefficient of their word pairs:
-twice the common pairs, divided by all pairs of both. Two texts whose sizes differ too much cannot
-reach the threshold, so most passages are ruled out by their number of words alone.
+Passages are compared with each template by the Dice coefficient of their word pairs: twice the
+common pairs, divided by all pairs of both. A passage may begin and end at any word, so notices are
+found inside longer lines, across line breaks and in comment blocks. To reach the threshold, it must
+hold most pairs of the template. Few texts do, and only those are searched.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
+from math import ceil
+from pathlib import Path
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,6 +47,93 @@ TEMPLATES = {
     ],
 }
 
+#: Header of files under a licence of the GNU project.
+_GNU_HEADER = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the {call} "
+    "as published by the Free Software Foundation; either version {version} of the License, or (at your "
+    "option) any later version."
+)
+
+#: Names by which notices call a licence.
+NAMES = {
+    "0BSD": ["Zero-Clause BSD License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU AGPL v3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3"],
+    "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
+    "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
+}
+
+_CC_PARTS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def known_notices() -> dict[str, list[str]]:
+    """``TEMPLATES`` with the standard file headers, short notices and full texts of common licences."""
+    notices = defaultdict(list, {name: list(of) for name, of in TEMPLATES.items()})
+    verbs = "licensed", "released", "distributed"
+    for name, calls in NAMES.items():
+        notices[name] += [f"{verb} under the {call}" for call in calls for verb in verbs]
+    for short, long in _CC_PARTS.items():
+        for version, area in _CC_VERSIONS.items():
+            notices[f"CC-{short}-{version}"] += [
+                f"Licensed under CC {short} {version}.",
+                f"licensed under a Creative Commons {long} {version} {area} License",
+                f"licensed under the Creative Commons {long} {version} {area} License",
+            ]
+    for name, call, version, work in (
+        ("GPL-2.0", "GNU General Public License", "2", "program"),
+        ("GPL-3.0", "GNU General Public License", "3", "program"),
+        ("LGPL-2.0", "GNU Library General Public License", "2", "library"),
+        ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "library"),
+        ("LGPL-3.0", "GNU Lesser General Public License", "3", "library"),
+        ("AGPL-3.0", "GNU Affero General Public License", "3", "program"),
+    ):
+        notices[name].append(_GNU_HEADER.format(call=call, version=version, work=work))
+        notices[name].append(
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the "
+            f"{call} version {version} as published by the Free Software Foundation."
+        )
+    notices["MPL-2.0"].append(
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+        "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    )
+    notices["BSD-3-Clause"].append(
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met:"
+    )
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        notices[path.stem].append(path.read_text(encoding="utf-8"))
+    for name, of in notices.items():
+        of.append(f"SPDX-License-Identifier: {name}")
+    return dict(notices)
+
+
 _WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 
 
@@ -51,53 +143,122 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
     return set(zip(words, words[1:], strict=False))
 
 
+class Notice(NamedTuple):
+    license: str
+    n_words: int
+    pairs: set[tuple[str, str]]
+    #: Pairs between words, of which a passage must hold so many to reach the threshold.
+    needed: int
+
+
+class Found(NamedTuple):
+    similarity: float
+    license: str
+    start: int
+    end: int
+
+
+def closest_beginning(words: Sequence[str], pairs: set[tuple[str, str]]) -> tuple[float, int]:
+    """The best similarity of ``pairs`` to the first words, and the number of these words."""
+    best, seen, common = (0.0, 0), set(), ("", words[0]) in pairs
+    for n, word in enumerate(words, 1):
+        if n > 1 and (pair := (words[n - 2], word)) not in seen:
+            seen.add(pair)
+            common += pair in pairs
+        similarity = 2 * (common + ((word, "") in pairs)) / (len(seen) + 2 + len(pairs))
+        if similarity > best[0]:
+            best = similarity, n
+    return best
+
+
 class Scanner:
-    """Templates by the sizes of passages that can match them."""
+    """Templates by their word pairs."""
 
     def __init__(self, templates: Mapping[str, list[str]] = TEMPLATES, least: float = SIMILARITY):
         self.least = least
-        self.by_size: dict[int, list[tuple[str, set]]] = defaultdict(list)
+        self.notices: list[Notice] = []
+        self.holding: dict[tuple[str, str], list[int]] = defaultdict(list)
         for name, notices in templates.items():
-            for pairs in map(word_pairs, notices):
-                for size in range(1, 4 * len(pairs)):
-                    # At best, the smaller of the two is contained in the larger.
-                    if 2 * min(size, len(pairs)) >= least * (size + len(pairs)):
-                        self.by_size[size].append((name, pairs))
-        self.longest = max(self.by_size, default=0)
+            for notice in notices:
+                pairs = word_pairs(notice)
+                for pair in pairs:
+                    if all(pair):
+                        self.holding[pair].append(len(self.notices))
+                # The first and the last word may match without a pair.
+                needed = max(1, ceil(least * len(pairs) / (2 - least) - 1e-9) - 2)
+                self.notices.append(Notice(name, len(_WORD.findall(notice.lower())), pairs, needed))
+        self.known = set(self.holding)
 
     def match(self, passage: str) -> tuple[float, str] | None:
-        """The best similarity and its licence, if it reaches the threshold."""
+        """The best similarity of the whole passage and its licence, if it reaches the threshold."""
         pairs = word_pairs(passage)
-        found = [
-            (2 * len(pairs & of) / (len(pairs) + len(of)), name)
-            for name, of in self.by_size.get(len(pairs), ())
-        ]
+        found = [(2 * len(pairs & n.pairs) / (len(pairs) + len(n.pairs)), n.license) for n in self.notices]
         best = max(found, default=(0.0, ""))
         return best if best[0] >= self.least else None
 
+    def possible(self, words: list[str]) -> list[Notice]:
+        """The notices of which the text holds enough word pairs."""
+        common = self.known.intersection(zip(words, words[1:], strict=False))
+        counts = Counter(chain.from_iterable(map(self.holding.__getitem__, common)))
+        return [self.notices[i] for i, n in counts.items() if n >= self.notices[i].needed]
+
+    def passages(self, words: list[str], notice: Notice) -> Iterator[Found]:
+        """Passages like the notice, the best one around every window that holds most of its pairs."""
+        hits = [i for i, p in enumerate(zip(words, words[1:], strict=False)) if p in notice.pairs]
+        held: Counter[tuple[str, str]] = Counter()
+        first, best = 0, (0, 0, 0)
+        for hit in hits:
+            held[words[hit], words[hit + 1]] += 1
+            while hits[first] < hit + 2 - max(2, notice.n_words):
+                pair = words[hits[first]], words[hits[first] + 1]
+                held[pair] -= 1
+                if not held[pair]:
+                    del held[pair]
+                first += 1
+            if best[0] and hits[first] >= best[2]:
+                yield self.fitted(words, notice, best[2])
+                best = 0, 0, 0
+            if len(held) > best[0]:
+                best = len(held), hits[first], hit + 2
+        if best[0]:
+            yield self.fitted(words, notice, best[2])
+
+    def fitted(self, words: list[str], notice: Notice, end: int) -> Found:
+        """The passage most like the notice among those around its window that ends at ``end``."""
+        reach = 2 * notice.n_words
+        before = words[max(0, end - reach) : end][::-1]
+        start = end - closest_beginning(before, {(b, a) for a, b in notice.pairs})[1]
+        similarity, n = closest_beginning(words[start : start + reach], notice.pairs)
+        return Found(similarity, notice.license, start, start + n)
+
     def scan(self, text: str | None) -> dict[str, float]:
-        """The best similarity for every licence found in a line or paragraph."""
+        """The best similarity for every licence found.
+
+        Where passages overlap, the one that covers more words with more likeness counts, so a
+        licence is not taken for a similar one or for a part that it shares with others.
+        """
+        words = _WORD.findall((text or "").lower())
+        likely = chain.from_iterable(self.passages(words, n) for n in self.possible(words))
+        matches = [f for f in likely if f.similarity >= self.least]
+        matches.sort(key=lambda f: (-(f.similarity**2) * (f.end - f.start), f.license))
         found: dict[str, float] = {}
-        for paragraph in re.split(r"\n[ \t\r]*\n", text or ""):
-            lines = paragraph.split("\n")
-            for passage in lines if len(lines) == 1 else [*lines, paragraph]:
-                # Far more words than any template: most long paragraphs end here.
-                if passage.count(" ") > 2 * self.longest:
-                    continue
-                if match := self.match(passage):
-                    found[match[1]] = max(match[0], found.get(match[1], 0.0))
+        taken = bytearray(len(words))
+        for f in matches:
+            if not any(taken[f.start : f.end]):
+                taken[f.start : f.end] = b"\1" * (f.end - f.start)
+                found[f.license] = max(f.similarity, found.get(f.license, 0.0))
         return found
 
 
 def with_licenses(
-    docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, text: str = "text"
+    docs: DataFrame, templates: Mapping[str, list[str]] | None = None, text: str = "text"
 ) -> DataFrame:
     """Add ``licenses``: identifier and similarity of every licence that a document names.
 
-    Sorted by identifier; empty for texts without a notice, NULL and empty texts. Other columns
+    Compared are ``templates``, or else :func:`known_notices`. Sorted by identifier; empty for texts without a notice, NULL and empty texts. Other columns
     pass through; one called ``licenses`` is replaced.
     """
-    scanner = Scanner(templates)
+    scanner = Scanner(known_notices() if templates is None else templates)
     match = T.StructType(
         [T.StructField("license", T.StringType()), T.StructField("similarity", T.DoubleType())]
     )
