@@ -29,6 +29,13 @@ def flatten_runs(records: DataFrame) -> DataFrame:
     return flatten_scrobbles(records, keep=RUN_COLUMNS)
 
 
+def of_files(records: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """``records`` semi- or anti-joined with ``files``; a missing number is a number like any other."""
+    files = files.select(F.col("batch_id").alias("__batch_id"), F.col("landed_at").alias("__landed_at"))
+    same_file = F.col("batch_id").eqNullSafe(F.col("__batch_id"))
+    return records.join(files, same_file & (F.col("landed_at") == F.col("__landed_at")), how)
+
+
 def runs_from(records: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame] | None:
     """The records of landed files that are not ``known`` yet, and those files; None without any.
 
@@ -36,7 +43,7 @@ def runs_from(records: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFram
     read. A record without ``landed_at`` belongs to no run and fails the load.
     """
     files = records.select(*RUN_COLUMNS).distinct()
-    files = files.join(known.select(*RUN_COLUMNS), RUN_COLUMNS, "left_anti")
+    files = of_files(files, known, "left_anti")
     first, lost = files.agg(
         F.min(F.unix_micros("landed_at")), F.count_if(F.col("landed_at").isNull())
     ).first()
@@ -45,7 +52,7 @@ def runs_from(records: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFram
     if first is None:
         return None
     since = records.where(F.col("landed_at") >= F.timestamp_micros(F.lit(first)))
-    return since.join(small_side(files), RUN_COLUMNS, "left_semi"), files
+    return of_files(since, small_side(files), "left_semi"), files
 
 
 def run_marks(

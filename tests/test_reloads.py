@@ -112,6 +112,17 @@ def test_records_without_a_run_fail(spark, tmp_path):
         jobs.load_scrobbles(TableStore(spark, str(tmp_path)), lost)
 
 
+def test_runs_without_a_file_number_load_once(spark, tmp_path):
+    batch, stream = (TableStore(spark, str(tmp_path / n)) for n in ("batch", "stream"))
+    unnumbered = F.when(F.col("batch_id") == 2, F.col("batch_id"))
+    records = fx.scrobble_records(spark).withColumn("batch_id", unnumbered)
+    assert sum(r["records"] for r in jobs.load_scrobbles(batch, records).collect()) == 16
+    assert jobs.load_scrobbles(batch, records).count() == 0
+    landed_record_lines(records).write.text(str(tmp_path / "landing"))
+    stream_scrobbles(spark, str(tmp_path / "landing"), stream, str(tmp_path / "c")).awaitTermination()
+    assert batch.read(jobs.RAW_SCROBBLES).count() == stream.read(jobs.RAW_SCROBBLES).count() == 7
+
+
 def test_page_lists(spark):
     assert page_totals(made_up_pages(spark, f"\n\t {TRACK}")).first()["elements"] == 1
     assert page_totals(made_up_pages(spark, None)).first()["elements"] == 0
