@@ -86,10 +86,17 @@ def _check_sum(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled)
 
 
-def _card(permute: Permutation, text: str) -> str | None:
+def _card_length(text: str) -> int:
+    """Length of the longest valid card number that ``text`` begins with, in whole groups of digits."""
+    for group in reversed(list(re.finditer(r"\d+", text))):
+        digits = re.sub(r"\D", "", text[: group.end()])
+        if len(digits) >= 13 and _check_sum(digits) % 10 == 0:
+            return group.end()
+    return 0
+
+
+def _card(permute: Permutation, text: str) -> str:
     digits = re.sub(r"\D", "", text)
-    if _check_sum(digits) % 10:
-        return None
     body = _characters(permute, "card", digits[:-1])
     new = iter(body + str(-_check_sum(body + "0") % 10))
     return re.sub(r"\d", lambda _: next(new), text)
@@ -124,12 +131,18 @@ def _secret(permute: Permutation, text: str) -> str:
 
 def pseudonymised(text: str | None, permute: Permutation) -> tuple[str | None, int]:
     """The text with all private values replaced, and their number."""
-    count = 0
-
-    def new(match: re.Match) -> str:
-        nonlocal count
-        kind, value = match.lastgroup, match[0]
+    if text is None:
+        return None, 0
+    parts, count, done, at = [], 0, 0, 0
+    while match := _PRIVATE.search(text, at):
+        kind, value, at = match.lastgroup, match[0], match.end()
         if kind == "card":
+            # Other numbers may stand before or after it: an amount, a security code, an expiry date.
+            length = _card_length(value)
+            if not length:
+                at = match.start() + re.match(r"\d+", value).end()
+                continue
+            value, at = value[:length], match.start() + length
             changed = _card(permute, value)
         elif kind == "date":
             changed = _date(permute, value)
@@ -141,10 +154,10 @@ def pseudonymised(text: str | None, permute: Permutation) -> tuple[str | None, i
             changed = value[:2] + _characters(permute, "phone", value[2:])
         else:
             changed = _characters(permute, "email", value)
-        count += changed is not None
-        return value if changed is None else changed
-
-    return (None, 0) if text is None else (_PRIVATE.sub(new, text), count)
+        if changed is not None:
+            parts += text[done : match.start()], changed
+            count, done = count + 1, at
+    return "".join([*parts, text[done:]]), count
 
 
 def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
