@@ -28,6 +28,7 @@ REPEAT = 8
 
 _WORDS = re.compile(WORD)
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
+_PUNCTUATION = re.compile(r"[!-/:-@\[-`{-~]")
 
 
 class Text:
@@ -48,6 +49,10 @@ class Text:
     def n_symbols(self) -> int:
         return len(_SYMBOLS.findall(self.text))
 
+    @cached_property
+    def n_punctuation(self) -> int:
+        return len(_PUNCTUATION.findall(self.text))
+
     @cached_property
     def lines(self) -> list[str]:
         """Lines with a word."""
@@ -93,7 +98,8 @@ RULES = (
     Rule("stutter", lambda t: 10 * sum(map(str.__eq__, t.words, t.words[1:])) > 3 * len(t.words)),
     Rule("shouting", lambda t: 10 * t.text.count("!") > 3 * len(t.words)),
     Rule("word length", lambda t: not 2 * len(t.words) <= t.word_chars <= 25 * len(t.words)),
-    Rule("one long line", lambda t: len(t.text) > 100_000 and "\n" not in t.text),
+    # Code and data without line breaks; prose that lost its line breaks has few such characters.
+    Rule("packed code", lambda t: "\n" not in t.text and 4 * t.n_punctuation > t.word_chars),
 )
 
 

@@ -46,6 +46,14 @@ def test_measures_and_odd_rows(spark):
     assert with_quality(docs.where("false"), RULES).count() == 0
 
 
+@pytest.mark.parametrize("size", [300, 30_000])
+def test_texts_without_line_breaks_are_judged_by_content(size):
+    prose = " ".join(f"word{i}," if i % 9 == 0 else f"word{i}" for i in range(size))
+    code = " ".join(f"f{i}(a[{i}], {{b:{i}}});" for i in range(size))
+    assert [r.name for r in RULES if r.rejects(Text(prose))] == []
+    assert [r.name for r in RULES if r.rejects(Text(code))] == ["packed code"]
+
+
 def test_rules_that_reject_most_per_second_come_first(spark):
     def slow(text):
         return sum(range(20_000)) < 0
