@@ -8,6 +8,7 @@ item, is a hit.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -212,3 +213,26 @@ def find_items(
         )
         .drop(*names)
     )
+
+
+def cut(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    """The text without the given ranges of words, which may overlap."""
+    content = text.encode()
+    places = [m.span() for m in re.finditer(rb"\S+", content.translate(_LOWER_OR_SPACE))]
+    kept, done = [], 0
+    for start, end in sorted(spans):
+        kept.append(content[done : places[start][0]])
+        done = max(done, places[end - 1][1])
+    return b"".join([*kept, content[done:]]).decode()
+
+
+def without_spans(found: DataFrame, text: str = "text") -> DataFrame:
+    """Cut the ``spans`` that :func:`find_items` reports out of the texts; the other columns stay."""
+
+    @F.pandas_udf("string")
+    def remaining(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series(
+            [t if t is None else cut(t, [(s["start"], s["end"]) for s in of]) for t, of in zip(texts, spans, strict=True)]
+        )
+
+    return found.withColumn(text, remaining(F.col(text), F.col("spans")))

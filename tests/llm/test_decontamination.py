@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstats.llm import decontamination
-from playstats.llm.decontamination import Automaton, find_items, words
+from playstats.llm.decontamination import Automaton, cut, find_items, without_spans, words
 
 
 def by_windows(text, items, window):
@@ -71,3 +71,12 @@ def test_documents_and_odd_rows(spark, monkeypatch, block):
     ]
     assert find_items(docs, items.where(F.lit(False))).where("n_hit > 0").count() == 0
     assert find_items(docs.where(F.lit(False)), items).count() == 0
+
+
+def test_found_items_are_cut_out(spark):
+    assert cut("Él, one two; three four!", [(1, 3), (2, 4)]) == "Él,  four!"
+    item = " ".join(f"Word{i}," for i in range(20))
+    docs = spark.createDataFrame([(f"Före. {item} After.",), ("Clean text.",), (None,)], "text string")
+    items = spark.createDataFrame([("a", item)], "item_id string, text string")
+    left = [r["text"] for r in without_spans(find_items(docs, items)).collect()]
+    assert left == ["Före. , After.", "Clean text.", None]
