@@ -1,26 +1,34 @@
 """The corpus operators applied to the tables under a folder, each to its whole table.
 
-Every function takes ``(spark, root)``. ``root`` holds ``documents``, ``pages``, ``benchmark``
-and ``labels`` as Parquet.
+Every function takes ``(spark, root)``. ``root`` holds ``documents``, ``pages``, ``benchmark``,
+``embeddings`` and ``labels`` as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.llm import (
     decontamination,
+    importance,
     licenses,
     mixing,
     near_duplicates,
     pseudonyms,
     quality_rules,
     sharding,
+    tokens,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from playstats.llm.url_filter import Rule
+from playstats.operators.joins import small_side
+from playstats.sources.scratch import stored
 
 #: Sites whose pages are decided by name.
 SITE_RULES = (
@@ -128,3 +136,44 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licences that every document names, with their similarity to a known notice."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return licenses.with_licenses(docs).select("doc_id", "licenses")
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every vector, its error, and the error of all vectors with its label."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.with_codes(vectors)
+    coded = stored(coded)
+    totals = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    by_label = small_side(totals.withColumnRenamed("label", "same_label"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id",
+        F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents to draw so that they resemble the benchmark texts, best first."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    ranked = importance.with_ranks(docs, table(spark, root, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of the text they decode to.
+
+    The environment variable TOKENIZER_DIR names the folder of the vocabulary.
+    """
+    encoder = tokens.read_encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    encoded = tokens.with_tokens(docs, encoder).drop("text")
+    ids = F.concat_ws(",", F.col("tokens").cast("array<string>"))
+    return tokens.with_decoded(encoded, encoder).select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
