@@ -169,9 +169,8 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """
     encoder = tokens.read_encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     docs = table(spark, root, "documents").select("doc_id", "text")
-    encoded = tokens.with_tokens(docs, encoder).drop("text")
     ids = F.concat_ws(",", F.col("tokens").cast("array<string>"))
-    return tokens.with_decoded(encoded, encoder).select(
+    return tokens.with_tokens(docs, encoder, decoded="decoded").select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -12,11 +12,13 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,12 @@ from pyspark.sql import types as T
 
 #: How byte-level vocabularies split texts: contractions, words, numbers, symbols and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded pieces and fragments that a process remembers: those used last.
+#: Encoded pieces that a process remembers: those used last.
 REMEMBERED = 300_000
 #: Bytes from which a fragment's places to join are kept in a queue.
-LONG = 100
+LONG = 500
+#: Texts encoded at once.
+CHUNK = 500
 #: A rule to join two tokens is a number: its rank, then the new token in the low bits.
 _TOKEN = (1 << 32) - 1
 _NO_RULE = 1 << 62
@@ -83,7 +87,6 @@ class Encoder:
         self._pieces = regex.compile(SPLIT)
         self._unsettled = _unsettled()
         self._piece = lru_cache(REMEMBERED)(self._encode_piece)
-        self._fragment = lru_cache(REMEMBERED)(self._merged)
 
     def __reduce__(self):
         return Encoder, (self.definition,)
@@ -116,7 +119,7 @@ class Encoder:
         return list(chain.from_iterable(map(self._piece, self._split(text))))
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._fragment, self.fragments(piece.encode()))))
+        return tuple(chain.from_iterable(map(self._merged, self.fragments(piece.encode()))))
 
     def fragments(self, piece: bytes) -> list[bytes]:
         """The piece, cut between all bytes that no token holds side by side."""
@@ -128,13 +131,15 @@ class Encoder:
         ids = [self.single[b] for b in fragment]
         if len(ids) > LONG:
             return self._merged_long(ids)
-        while True:
-            rules = list(map(self.merges.get, pairwise(ids), repeat(_NO_RULE)))
-            first = min(rules, default=_NO_RULE)
-            if first == _NO_RULE:
-                return tuple(ids)
+        rules = [self.merges.get(pair, _NO_RULE) for pair in pairwise(ids)]
+        while rules and (first := min(rules)) != _NO_RULE:
             left = rules.index(first)
             ids[left : left + 2] = [first & _TOKEN]
+            del rules[left]
+            # The new token has new rules with its neighbours.
+            for i in range(max(left - 1, 0), min(left + 1, len(rules))):
+                rules[i] = self.merges.get((ids[i], ids[i + 1]), _NO_RULE)
+        return tuple(ids)
 
     def _merged_long(self, ids: list[int]) -> tuple[int, ...]:
         """The same with a queue of places, so that the time stays near the number of bytes."""
@@ -170,19 +175,39 @@ def read_encoder(path: str) -> Encoder:
         return Encoder(file.read())
 
 
-def with_tokens(docs: DataFrame, encoder: Encoder, text: str = "text", to: str = "tokens") -> DataFrame:
+def with_tokens(
+    docs: DataFrame,
+    encoder: Encoder,
+    text: str = "text",
+    to: str = "tokens",
+    decoded: str | None = None,
+) -> DataFrame:
     """Add the token ids of every whole text; NULL and empty texts have none.
 
-    Other columns pass through; one named like the added column is replaced.
+    With ``decoded``, also add the text that the tokens decode to under that name. Other columns
+    pass through; those named like an added column are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for t in texts], dtype=object)
-
-    # Spark repeats a deterministic function wherever its result is used, for example in decoding.
-    return docs.withColumn(to, encoded.asNondeterministic()(F.col(text)))
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in (to, decoded)))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), CHUNK):
+                # Few rows at a time, so that only their tokens are in memory.
+                rows = batch.slice(start, CHUNK)
+                ids = [shared.value.encode(t) for t in rows.column(text).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+                columns = [*rows.columns, pa.ListArray.from_arrays(ends, flat)]
+                if decoded:
+                    columns.append(pa.array([shared.value.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    schema = T.StructType([*docs.schema.fields, T.StructField(to, T.ArrayType(T.IntegerType()))])
+    if decoded:
+        schema = schema.add(decoded, T.StringType())
+    names = schema.names
+    return docs.mapInArrow(encoded, schema)
 
 
 def with_decoded(docs: DataFrame, encoder: Encoder, tokens: str = "tokens", to: str = "decoded") -> DataFrame:
@@ -191,6 +216,7 @@ def with_decoded(docs: DataFrame, encoder: Encoder, tokens: str = "tokens", to:
 
     @F.pandas_udf(T.StringType())
     def decoded(ids: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(() if i is None else i) for i in ids], dtype=object)
+        decode = shared.value.decode
+        return pd.Series([decode(() if i is None else i.tolist()) for i in ids], dtype=object)
 
     return docs.withColumn(to, decoded(F.col(tokens)))

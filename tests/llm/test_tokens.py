@@ -50,4 +50,6 @@ def test_documents_with_odd_rows(spark, encoder):
     docs = spark.createDataFrame([(1, None, 5), (1, "", 5), (2, "hello there", 5)], "id int, text string, tokens int")
     found = with_decoded(with_tokens(docs, encoder), encoder).collect()
     assert [(len(r.tokens), r.decoded) for r in found] == [(0, ""), (0, ""), (2, "hello there")]
+    both = with_tokens(docs, encoder, decoded="text_again").collect()
+    assert [(r.id, len(r.tokens), r.text_again) for r in both] == [(1, 0, ""), (1, 0, ""), (2, 2, "hello there")]
     assert with_tokens(docs.limit(0), encoder).count() == 0
