@@ -26,8 +26,13 @@ from pyspark.sql import types as T
 
 #: How byte-level vocabularies split texts: contractions, words, numbers, symbols and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same for ASCII texts, where the standard library is faster.
+_ASCII_PIECES = re.compile(
+    SPLIT.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z0-9]").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"),
+    re.ASCII,
+)
 #: Encoded pieces that a process remembers: those used last.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 #: Bytes from which a fragment's places to join are kept in a queue.
 LONG = 500
 #: Texts encoded at once.
@@ -108,7 +113,9 @@ class Encoder:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() or not self._unsettled.search("".join(set(text))):
+        if text.isascii():
+            return _ASCII_PIECES.findall(text)
+        if not self._unsettled.search("".join(set(text))):
             return self._pieces.findall(text)
         from tokenizers.pre_tokenizers import ByteLevel
 
