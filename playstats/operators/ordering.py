@@ -38,3 +38,23 @@ def numbered(df: DataFrame, *order: Column | str, to: str = "position") -> DataF
         .withColumn(to, F.col("__before") + within)
         .drop(RANGE, "__before")
     )
+
+
+def with_next(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``next_<column>`` for each column of ``order``: its value in the row that follows.
+
+    The last row has NULL there. Rows should differ in ``order``.
+    """
+    ranged = in_ranges(df, *order)
+    row = F.struct(*order)
+    # One row per range: what follows the last row of a range is the first row of a later one.
+    firsts = ranged.groupBy(RANGE).agg(F.min(row).alias("first"))
+    after = firsts.select(RANGE, F.lead("first").over(Window.orderBy(RANGE)).alias("__after"))
+    within = F.lead(row).over(Window.partitionBy(RANGE).orderBy(*order))
+    return (
+        ranged.withColumn("__next", within)
+        .join(F.broadcast(after), RANGE)
+        .withColumn("__next", F.coalesce("__next", "__after"))
+        .withColumns({f"next_{name}": F.col(f"__next.{name}") for name in order})
+        .drop(RANGE, "__next", "__after")
+    )

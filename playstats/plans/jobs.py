@@ -30,11 +30,13 @@ from playstats.operators.loading import (
 )
 from playstats.operators.joins import small_side
 from playstats.operators.pages import newer_page_tracks, page_tracks
+from playstats.operators.recovery import lost_plays
 from playstats.operators.staging import (
     raw_spotify_from_records,
     stage_scrobbles,
     unify_plays,
 )
+from playstats.sources.scratch import stored
 from playstats.sources.tables import TableStore, new_tag
 
 RAW_SCROBBLES = "raw_scrobbles"
@@ -116,7 +118,7 @@ def append_runs(
         .distinct()
     )
     if quarantine:
-        store.append(LATE_SCROBBLES, late_records(records, marks=marks))
+        store.append(LATE_SCROBBLES, late_records(records, marks=marks), tag=tag)
     folder = store.append(RAW_SCROBBLES, loaded_records(records, marks=marks), tag=tag)
     store.record_max(folder, "played_at_ts")
     return load_report(records, marks=marks)
@@ -145,18 +147,44 @@ def rebuild_scrobbles(store: TableStore, records: DataFrame) -> str:
 
     The old table stays current until the new version is complete.
     """
-    version = store.replace(RAW_SCROBBLES, loaded_records(records, None))
-    for folder in store.data_folders(version):
-        store.record_max(f"{version}/{folder}", "played_at_ts")
-        marks = run_marks(flatten_runs(records)).withColumnRenamed("mark_before", "mark")
-        files = records.select("landed_at", "batch_id").distinct().join(marks, "landed_at")
-        store.append(
-            LOADED_FILES,
-            files.withColumn("folder", F.lit(folder)).select(*schemas.LOADED_FILES.fieldNames()),
-        )
+    tag = new_tag()
+    marks = run_marks(flatten_runs(records)).withColumnRenamed("mark_before", "mark")
+    files = records.select("landed_at", "batch_id").distinct().join(marks, "landed_at")
+    # Files and late rows are noted first; they count once the rows of their load are complete.
+    store.append(
+        LOADED_FILES,
+        files.withColumn("folder", F.lit(f"load={tag}")).select(*schemas.LOADED_FILES.fieldNames()),
+    )
+    store.replace(LATE_SCROBBLES, late_records(records), tag=tag)
+    version = store.replace(RAW_SCROBBLES, loaded_records(records, None), tag=tag)
+    store.record_max(f"{version}/load={tag}", "played_at_ts")
     return version
 
 
+def read_late(store: TableStore) -> DataFrame:
+    """The rejected records of complete loads; those of an interrupted one are left out."""
+    complete = {folder.rsplit("/", 1)[1] for folder in store.folders(RAW_SCROBBLES)}
+    folders = [f for f in store.folders(LATE_SCROBBLES) if f.rsplit("/", 1)[1] in complete]
+    if not folders:
+        return store.spark.createDataFrame([], schemas.LATE_SCROBBLES)
+    read = store.spark.read.schema(schemas.LATE_SCROBBLES)
+    return read.parquet(*(f"{store.root}/{f}" for f in folders))
+
+
+def recover_late_plays(store: TableStore) -> DataFrame:
+    """Append the late plays that ``raw_scrobbles`` lacks, once each; return them.
+
+    All of them are older than the load mark, which stays as it was. What is recovered is in the
+    table from then on, so a second run finds nothing.
+    """
+    raw = store.read(RAW_SCROBBLES, schemas.RAW_SCROBBLES)
+    lost = stored(lost_plays(read_late(store), raw))
+    if not lost.isEmpty():
+        folder = store.append(RAW_SCROBBLES, lost.select(*schemas.RAW_SCROBBLES.fieldNames()))
+        store.record_max(folder, "played_at_ts")
+    return lost
+
+
 def export_digest(export_records: DataFrame) -> str:
     """Equal for equal export elements in any order."""
     element = F.xxhash64(*schemas.EXPORT.fieldNames())
@@ -373,9 +401,11 @@ __all__ = [
     "load_export",
     "load_scrobbles",
     "publish_snapshot",
+    "read_late",
     "read_plays",
     "read_snapshot",
     "rebuild_scrobbles",
+    "recover_late_plays",
     "refresh",
     "stage_plays",
     "stored_mark",

@@ -16,6 +16,7 @@ from playstats import schemas
 from playstats.functions.clocks import DEFAULT_TZ
 from playstats.operators import (
     approx,
+    artists,
     dashboard,
     export,
     loading,
@@ -27,7 +28,7 @@ from playstats.operators import (
     staging,
     summaries,
 )
-from playstats.plans import jobs
+from playstats.plans import jobs, page_loads
 from playstats.sources import (
     TableStore,
     read_api_pages,
@@ -185,6 +186,25 @@ def race_peaks(spark: SparkSession, root: str) -> DataFrame:
     return race.race_peaks(plays_from_landing(spark, root))
 
 
+# Across sources and spellings.
+
+
+def merged_history(spark: SparkSession, root: str) -> DataFrame:
+    """All plays, those recorded by both sources once and with the length the API lacks."""
+    return overlap.merged_history(plays_from_landing(spark, root))
+
+
+def resolve_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The main spelling of every artist name and how many spellings the artist has."""
+    raw_scrobbles = loading.loaded_records(read_scrobble_records(spark, root))
+    return artists.resolve_artists(raw_scrobbles, raw_spotify_from_landing(spark, root))
+
+
+def artist_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each artist is followed by each other one within half an hour (API plays)."""
+    return artists.artist_transitions(loading.loaded_records(read_scrobble_records(spark, root)))
+
+
 # Sessions and streaks.
 
 
@@ -327,7 +347,14 @@ def late_scrobbles(spark: SparkSession, root: str) -> DataFrame:
     """Dated API records rejected as not newer than their run's mark (quarantined)."""
     store = _store(spark)
     jobs.load_scrobbles(store, read_scrobble_records(spark, root), quarantine=True)
-    return store.read(jobs.LATE_SCROBBLES)
+    return jobs.read_late(store)
+
+
+def recover_late_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Late plays that no load has stored, brought back into raw_scrobbles once each."""
+    store = _store(spark)
+    jobs.load_scrobbles(store, read_scrobble_records(spark, root))
+    return jobs.recover_late_plays(store)
 
 
 def scrobble_bad_records(spark: SparkSession, root: str) -> DataFrame:
@@ -359,6 +386,13 @@ def land_api_pages(spark: SparkSession, root: str) -> DataFrame:
     return tracks.select(*schemas.PAGE_TRACK_COLUMNS)
 
 
+def load_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land all fetched pages and load them, fetch by fetch, into a new raw_scrobbles; return it."""
+    warehouse = workspace_root(spark)
+    page_loads.load_api_pages(read_api_pages(spark, root), warehouse)
+    return page_loads.read_loaded_plays(spark, warehouse)
+
+
 def page_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per API page: declared header values next to the elements it holds."""
     return pages.page_totals(read_api_pages(spark, root))

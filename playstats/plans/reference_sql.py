@@ -567,14 +567,106 @@ FROM api a JOIN export e
  AND a.played_at_ts <= e.played_at_ts + 60
 """
 
-_USES_PAGES = {"PAGE_TOTALS", "FETCH_COMPLETENESS", "LAND_API_PAGES", "LAND_NEW_PAGE_TRACKS"}
+LOAD_API_PAGES = """
+WITH fetches AS (
+    SELECT fetch_id, min(fetched_at) AS fetched_at FROM api_pages GROUP BY fetch_id
+),
+elements AS (
+    SELECT t.*, f.fetched_at, CAST(t.uts AS BIGINT) AS played_at_ts
+    FROM page_tracks t JOIN fetches f ON t.fetch_id = f.fetch_id
+),
+newest AS (
+    SELECT fetched_at, fetch_id, max(played_at_ts) AS newest FROM elements GROUP BY ALL
+),
+marks AS (
+    SELECT f.fetch_id, (SELECT max(e.newest) FROM newest e
+                        WHERE (e.fetched_at, e.fetch_id) < (f.fetched_at, f.fetch_id)) AS mark
+    FROM fetches f
+)
+SELECT track_name, artist_name, artist_mbid, album_name, album_mbid, played_at_ts, url
+FROM elements e JOIN marks m ON e.fetch_id = m.fetch_id
+WHERE played_at_ts > m.mark OR (m.mark IS NULL AND played_at_ts IS NOT NULL)
+"""
+
+RECOVER_LATE_PLAYS = """
+WITH late AS (SELECT * FROM classified WHERE status = 'not_newer'),
+lost AS (
+    SELECT * FROM late l WHERE NOT EXISTS (
+        SELECT 1 FROM raw_scrobbles r WHERE r.played_at_ts = l.played_at_ts
+        AND r.track_name IS NOT DISTINCT FROM l.track_name
+        AND r.artist_name IS NOT DISTINCT FROM l.artist_name)
+),
+numbered AS (
+    SELECT *, count(*) OVER play AS deliveries, row_number() OVER (play ORDER BY landed_at,
+        artist_mbid NULLS LAST, album_name NULLS LAST, album_mbid NULLS LAST, url NULLS LAST) AS nth
+    FROM lost WINDOW play AS (PARTITION BY played_at_ts, track_name, artist_name)
+)
+SELECT track_name, artist_name, artist_mbid, album_name, album_mbid, played_at_ts, url, landed_at,
+       deliveries
+FROM numbered WHERE nth = 1
+"""
+
+MERGED_HISTORY = """
+WITH numbered AS (SELECT row_number() OVER () AS id, * FROM plays),
+pairs AS (
+    SELECT a.id AS api_id, e.id AS export_id, e.ms_played
+    FROM numbered a JOIN numbered e
+      ON a.source = 'lastfm' AND e.source = 'spotify'
+     AND a.artist_name = e.artist_name AND a.track_name = e.track_name
+     AND epoch_ms(a.played_at) >= epoch_ms(e.played_at) - e.ms_played - 60000
+     AND epoch_ms(a.played_at) <= epoch_ms(e.played_at) + 60000
+)
+SELECT track_name, artist_name, album_name, played_at_ts, played_at, played_date,
+       CASE WHEN source = 'lastfm' THEN (SELECT max(ms_played) FROM pairs WHERE api_id = id)
+            ELSE ms_played END AS ms_played, source
+FROM numbered WHERE id NOT IN (SELECT export_id FROM pairs)
+"""
+
+RESOLVE_ARTISTS = """
+WITH spellings AS (
+    SELECT artist_name, artist_mbid FROM raw_scrobbles WHERE artist_name IS NOT NULL
+    UNION ALL SELECT artist_name, NULL FROM raw_spotify WHERE artist_name IS NOT NULL
+),
+names AS (SELECT artist_name, count(*) AS play_count FROM spellings GROUP BY artist_name),
+tags AS (
+    SELECT artist_name, 'name ' || lower(trim(artist_name, ' ')) AS tag FROM names
+    UNION SELECT artist_name, 'id ' || artist_mbid FROM spellings WHERE artist_mbid <> ''
+),
+links AS (SELECT DISTINCT a.artist_name AS a, b.artist_name AS b FROM tags a JOIN tags b USING (tag)),
+same AS (SELECT a, b FROM links UNION SELECT s.a, l.b FROM same s JOIN links l ON s.b = l.a)
+SELECT n.artist_name, n.play_count,
+       (SELECT o.artist_name FROM same s JOIN names o ON s.b = o.artist_name
+        WHERE s.a = n.artist_name ORDER BY o.play_count DESC, o.artist_name LIMIT 1) AS main_name,
+       (SELECT count(*) FROM same s WHERE s.a = n.artist_name) AS spellings
+FROM names n
+"""
+
+ARTIST_TRANSITIONS = """
+WITH steps AS (
+    SELECT artist_name, played_at_ts, lead(artist_name) OVER later AS next_artist,
+           lead(played_at_ts) OVER later AS next_ts
+    FROM raw_scrobbles WHERE artist_name IS NOT NULL
+    WINDOW later AS (ORDER BY played_at_ts, artist_name)
+)
+SELECT artist_name, next_artist, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY artist_name) AS share
+FROM steps WHERE next_ts - played_at_ts <= 1800 GROUP BY artist_name, next_artist
+"""
+
+_USES_PAGES = {
+    "PAGE_TOTALS",
+    "FETCH_COMPLETENESS",
+    "LAND_API_PAGES",
+    "LAND_NEW_PAGE_TRACKS",
+    "LOAD_API_PAGES",
+}
 
 
 def _merge(prefix_ctes: list[str], body: str) -> str:
     body = body.strip()
     ctes = ",\n".join(c.strip() for c in prefix_ctes)
     if body.upper().startswith("WITH"):
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
+        return f"WITH RECURSIVE {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 

@@ -85,6 +85,16 @@ RAW_SCROBBLES = T.StructType(
     ]
 )
 
+# API records that a load rejected as not newer than its mark.
+LATE_SCROBBLES = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+        *RAW_SCROBBLES.fields,
+        T.StructField("mark", T.LongType()),
+    ]
+)
+
 # Landed API files and the load that stored them.
 LOADED_FILES = T.StructType(
     [

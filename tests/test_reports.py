@@ -55,9 +55,10 @@ def test_land_only_newer_page_tracks(spark, tmp_path):
         {"name": "new", "artist": {"#text": "B", "mbid": ""}, "date": {"uts": "1735513201"}},
         {"name": "now", "artist": {"#text": "C", "mbid": ""}, "@attr": {"nowplaying": "true"}},
     ]
-    page = (7, 70, json.dumps(tracks, ensure_ascii=False))
-    lone = (8, 70, json.dumps({"name": "solo", "date": {"uts": "1735600000"}}))
-    raw = spark.createDataFrame([page, lone], "page_id long, fetch_id long, track string")
+    page = (7, 70, fx.BATCH_2, json.dumps(tracks, ensure_ascii=False))
+    lone = (8, 70, fx.BATCH_2, json.dumps({"name": "solo", "date": {"uts": "1735600000"}}))
+    schema = "page_id long, fetch_id long, fetched_at timestamp, track string"
+    raw = spark.createDataFrame([page, lone], schema)
     raw_scrobbles = loading.loaded_records(fx.scrobble_records(spark))
     folder, newer = jobs.land_new_page_tracks(raw, raw_scrobbles, str(tmp_path / "landing"))
     assert sorted(r["track_name"] for r in newer.collect()) == ["new", "solo"]
