@@ -1,6 +1,8 @@
-"""Command line: run the daily refresh or one ready-made query.
+"""Command line: keep a warehouse current, ask for a dashboard, or run one ready-made query.
 
     python -m playstats refresh LANDING WAREHOUSE [--publish DEST] [--incremental]
+    python -m playstats export LANDING WAREHOUSE
+    python -m playstats dashboard WAREHOUSE [--start DAY] [--end DAY] [--k K] [--n N] [--output FOLDER]
     python -m playstats query NAME LANDING [--output FOLDER] [--show N]
 
 ``LANDING`` holds the landed tables (``scrobble_records``, ``export_records``, ``api_pages``);
@@ -16,6 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from playstats.operators.panels import dashboard_panels
 from playstats.plans import jobs, queries
 from playstats.sources import TableStore, read_export_records, read_scrobble_records
 
@@ -39,11 +42,21 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--publish", help="folder to copy every table to")
     refresh.add_argument("--incremental", action="store_true", help="append new plays only")
     refresh.add_argument("--tz", default="Europe/Berlin")
+    export = sub.add_parser("export", help="replace the export in a warehouse by a newer one")
+    export.add_argument("landing")
+    export.add_argument("warehouse")
+    panel = sub.add_parser("dashboard", help="every panel for a range of days, from stored plays")
+    panel.add_argument("warehouse")
+    panel.add_argument("--start", help="first day, yyyy-MM-dd")
+    panel.add_argument("--end", help="last day, yyyy-MM-dd")
+    panel.add_argument("--k", type=int, help="length of the rankings")
+    panel.add_argument("--n", type=int, help="artists in the trend and the race")
     query = sub.add_parser("query", help="run one query over a landing folder")
     query.add_argument("name", choices=query_names())
     query.add_argument("landing")
-    query.add_argument("--output", help="write the result as Parquet to this new folder")
-    query.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    for command in (panel, query):
+        command.add_argument("--output", help="write the result as Parquet to this new folder")
+        command.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"playstats-{args.command}").getOrCreate()
@@ -58,12 +71,22 @@ def main(argv: list[str] | None = None) -> int:
             incremental=args.incremental,
         )
         counts.show(truncate=False)
+        return 0
+    if args.command == "export":
+        changes = jobs.apply_export(
+            TableStore(spark, args.warehouse), read_export_records(spark, args.landing)
+        )
+        changes.where("plays_before != plays_after").show(truncate=False)
+        return 0
+    if args.command == "dashboard":
+        plays = jobs.read_plays(TableStore(spark, args.warehouse))
+        result = dashboard_panels(plays, args.start, args.end, args.k, args.n)
     else:
         result = getattr(queries, args.name)(spark, args.landing)
-        if args.output:
-            result.write.mode("errorifexists").parquet(args.output)
-        else:
-            result.show(args.show, truncate=False)
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
     return 0
 
 

@@ -262,17 +262,28 @@ def artist_trend(
     """Monthly plays of the ``n`` leading artists, by month; months without a leader's plays
     have no row for it.
 
-    The leaders (at most ``n`` rows) are broadcast into a semi-join, so the monthly counts are
-    never shuffled against them. Names match by equality: a NULL leader yields no rows.
+    The plays are counted once per month and artist; the leaders (at most ``n`` rows) come from
+    those counts. Names match by equality: a NULL leader yields no rows.
     """
-    leaders = leading_artists(plays, n, start, end)
+    return trend_of(monthly_artist_counts(plays, start, end), n)
+
+
+def trend_of(monthly: DataFrame, n: int) -> DataFrame:
+    """The rows of ``monthly`` (``month, artist_name, play_count``) of its ``n`` leading artists."""
+    leaders = leaders_of(monthly, n)
     return (
-        only_artists(monthly_artist_counts(plays, start, end), leaders)
+        only_artists(monthly, leaders)
         .select("month", "artist_name", "play_count")
         .orderBy("month", "artist_name")
     )
 
 
+def leaders_of(monthly: DataFrame, n: int) -> DataFrame:
+    """The ``n`` artists with the most plays over all months; ties go by name, NULL last."""
+    totals = monthly.groupBy("artist_name").agg(F.sum("play_count").alias("play_count"))
+    return totals.orderBy(F.desc("play_count"), F.asc_nulls_last("artist_name")).limit(n)
+
+
 def monthly_plays(plays: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Plays, distinct artists and distinct titles per month with plays."""
     return (

@@ -17,6 +17,7 @@ from playstats.operators.dashboard import (
     artist_counts,
     in_date_range,
     monthly_artist_counts,
+    leaders_of,
     only_artists,
 )
 
@@ -68,18 +69,6 @@ def cumulative_plays(plays: DataFrame, start: DateLike = None, end: DateLike = N
     return running_totals(month_artist_grid(plays, start, end))
 
 
-def race_leaders(
-    plays: DataFrame, n: int = 5, start: DateLike = None, end: DateLike = None
-) -> DataFrame:
-    """The ``n`` non-NULL artists with the most plays in range (ties by name)."""
-    return (
-        artist_counts(in_date_range(plays, start, end).where(F.col("artist_name").isNotNull()))
-        .orderBy(F.desc("play_count"), F.asc("artist_name"))
-        .limit(n)
-        .select("artist_name")
-    )
-
-
 def artist_race(
     plays: DataFrame, n: int = 5, start: DateLike = None, end: DateLike = None
 ) -> DataFrame:
@@ -89,8 +78,12 @@ def artist_race(
     Leaders are picked first (a running total peaks at the plain total), so only their monthly
     counts are densified; the months still come from all artists.
     """
-    monthly = monthly_artist_counts(plays, start, end)
-    leaders = race_leaders(plays, n, start, end)
+    return race_of(monthly_artist_counts(plays, start, end), n)
+
+
+def race_of(monthly: DataFrame, n: int) -> DataFrame:
+    """The race of the ``n`` leaders of per-month counts (``month, artist_name, play_count``)."""
+    leaders = leaders_of(monthly.where(F.col("artist_name").isNotNull()), n)
     race = running_totals(_densify(only_artists(monthly, leaders), range_months(monthly)))
     return race.orderBy("month", F.desc("cumulative_plays"), "artist_name")
 

@@ -340,6 +340,32 @@ def refresh(
     return table_counts(store, REFRESH_TABLES)
 
 
+def apply_export(store: TableStore, export_records: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Replace the export in a warehouse; return each artist's plays before and after.
+
+    ``raw_spotify`` is replaced as a whole, then ``plays`` and the three summaries. If the new
+    export does not load, every table stays as it was; an unchanged one changes nothing; and a run
+    after an interrupted one does what was left to do. Each artist of either summary has one row
+    ``artist_name, plays_before, plays_after``, NULL being one artist.
+    """
+    none = store.spark.createDataFrame([], "artist_name string, play_count long")
+    before = store.read(TOP_ARTISTS) if store.exists(TOP_ARTISTS) else none
+    digest = export_digest(export_records)
+    if store.note(RAW_SPOTIFY) != digest:
+        load_export(store, export_records, digest)
+    store.ensure(RAW_SCROBBLES, schemas.RAW_SCROBBLES)
+    if set(raw_folders(store)) != staged_folders(store):
+        stage_plays(store, tz)
+    rebuild_summaries(store)
+    count, zero = F.col("play_count"), F.lit(0).cast("long")
+    both = before.select("artist_name", count.alias("before"), zero.alias("after")).union(
+        store.read(TOP_ARTISTS).select("artist_name", zero, count)
+    )
+    return both.groupBy("artist_name").agg(
+        F.sum("before").alias("plays_before"), F.sum("after").alias("plays_after")
+    )
+
+
 def publish_snapshot(store: TableStore, dest: str, names: list[str]) -> DataFrame:
     """Copy each table whole to ``dest``; return row counts read back from the copies."""
     target = TableStore(store.spark, dest)
@@ -395,6 +421,7 @@ def land_new_page_tracks(
 
 
 __all__ = [
+    "apply_export",
     "ensure_raw_spotify",
     "land_api_pages",
     "land_new_page_tracks",

@@ -21,6 +21,7 @@ from playstats.operators import (
     export,
     loading,
     pages,
+    panels,
     quality,
     overlap,
     race,
@@ -158,6 +159,18 @@ def weekly_artist_rankings(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.weekly_artist_rankings(plays_from_landing(spark, root))
 
 
+def artist_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the artists first played in a month, how many are still played in each later month."""
+    return panels.artist_retention(plays_from_landing(spark, root))
+
+
+def dashboard_panels(spark: SparkSession, root: str) -> DataFrame:
+    """Every panel of the dashboard over the whole history, from the stored plays table."""
+    store = _store(spark)
+    jobs.write_plays(store, plays_from_landing(spark, root))
+    return panels.dashboard_panels(jobs.read_plays(store))
+
+
 # The artist race.
 
 

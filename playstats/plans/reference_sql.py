@@ -653,6 +653,22 @@ SELECT artist_name, next_artist, count(*) AS transitions,
 FROM steps WHERE next_ts - played_at_ts <= 1800 GROUP BY artist_name, next_artist
 """
 
+ARTIST_RETENTION = """
+WITH monthly AS (
+    SELECT artist_name, date_trunc('month', played_date)::DATE AS month, count(*) AS n
+    FROM in_range WHERE artist_name IS NOT NULL GROUP BY ALL
+),
+firsts AS (SELECT artist_name, min(month) AS cohort FROM monthly GROUP BY artist_name),
+sizes AS (SELECT cohort, count(*) AS cohort_artists FROM firsts GROUP BY cohort),
+months AS (SELECT DISTINCT month FROM monthly)
+SELECT s.cohort, m.month, date_diff('month', s.cohort, m.month) AS months_since, s.cohort_artists,
+       count(p.artist_name) AS active_artists, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS play_count,
+       count(p.artist_name) / s.cohort_artists AS retention
+FROM sizes s JOIN months m ON m.month >= s.cohort
+LEFT JOIN (monthly JOIN firsts USING (artist_name)) p ON p.cohort = s.cohort AND p.month = m.month
+GROUP BY s.cohort, m.month, s.cohort_artists
+"""
+
 _USES_PAGES = {
     "PAGE_TOTALS",
     "FETCH_COMPLETENESS",
