@@ -45,9 +45,11 @@ def arc_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes
     """Header fields and content of every record after the version block.
 
     The fields come from the block itself, so both versions of the format are read. Field names
-    are in lower case.
+    are in lower case. An empty file has no records.
     """
     header = file.readline().decode()
+    if not header:
+        return
     if not header.startswith("filedesc:"):
         raise ValueError(f"an ARC file starts with a version block, not {header[:40]!r}")
     block = file.read(int(header.split()[-1])).decode()
@@ -227,3 +229,21 @@ def convert(spark: SparkSession, source: str, target: str, *order: Column) -> Da
     """Convert the ARC files in ``source`` to WARC files in ``target``, and read those back."""
     write_warc(stored(read_arc(spark, source)), target, *order)
     return read_warc(spark, target)
+
+
+def convert_pages(spark: SparkSession, source: str, target: str, header: str = "X-Page-Id") -> DataFrame:
+    """Convert archives whose HTTP ``header`` numbers the pages; one row per page.
+
+    Of the pages with one payload, that with the smallest number is the response. For the others
+    ``refers_to`` is its number. Pages without a number come last and have a NULL ``page_id``.
+    """
+    number = F.coalesce(http_header(header).cast("long"), F.lit(2**63 - 1))
+    records = convert(spark, source, target, number)
+    records = records.withColumn("page_id", F.col("http_headers")[header.lower()].cast("long"))
+    targets = records.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to")
+    )
+    wanted = records.where("refers_to_id is not null").select("refers_to_id").distinct()
+    return records.join(targets.join(wanted, "refers_to_id"), "refers_to_id", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

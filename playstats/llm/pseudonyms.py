@@ -12,6 +12,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 from hashlib import blake2b
+from itertools import chain
 from math import prod
 
 import pandas as pd
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _ROUNDS = 8
+# Letters and digits permuted at once.
+_BLOCK = 64
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # up to the end of 2099
 
 _PRIVATE = re.compile(
@@ -76,7 +79,12 @@ def _characters(permute: Permutation, kind: str, text: str) -> str:
     held = [(c, a) for c, a in zip(text, classes, strict=True) if a]
     if not held:
         return "x" * len(text)
-    new = iter(permute(kind, [a.index(c) for c, a in held], [len(a) for _, a in held]))
+    # Long values are permuted block by block; each block has an order of its own.
+    blocks = [held[i : i + _BLOCK] for i in range(0, len(held), _BLOCK)]
+    new = chain.from_iterable(
+        permute(f"{kind} {i}" if i else kind, [a.index(c) for c, a in b], [len(a) for _, a in b])
+        for i, b in enumerate(blocks)
+    )
     return "".join(a[next(new)] if a else c for c, a in zip(text, classes, strict=True))
 
 

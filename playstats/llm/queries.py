@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,8 +127,9 @@ def without_private_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with pseudonyms in place of private values.
 
     The key is the session's ``spark.playstats.pseudonymKey``; set it to a secret of your own.
+    Without one, each run draws a key, and the pseudonyms of different runs do not match.
     """
-    key = spark.conf.get("spark.playstats.pseudonymKey", "playstats")
+    key = spark.conf.get("spark.playstats.pseudonymKey", None) or token_hex(32)
     docs = table(spark, root, "documents").select("doc_id", "text")
     return pseudonyms.with_pseudonyms(docs, key)
 

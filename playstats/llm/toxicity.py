@@ -68,7 +68,9 @@ class Model(NamedTuple):
     def segments(self, words: list[str]) -> list[tuple[int, int, float]]:
         """All maximal segments: first word, end and weight (after Ruzzo and Tompa)."""
         evidence = self.evidence
-        found: list[tuple[float, float, int, int]] = []
+        # Per segment: level before and after it, first word, end, and the last earlier segment
+        # that began lower. Segments between those two began higher, so a search skips them.
+        found: list[tuple[float, float, int, int, int]] = []
         level = 0.0  # what all words with evidence so far weigh, and what the others cost
         last = 0
         for i, word in enumerate(words):
@@ -79,17 +81,18 @@ class Model(NamedTuple):
             last = i + 1
             low, high, start = level, level + gain, i
             level = high
+            j = len(found) - 1
             while True:
                 # Segments that begin higher lie in a dip that this one cannot profit from.
-                j = len(found) - 1
                 while j >= 0 and found[j][0] >= low:
-                    j -= 1
+                    j = found[j][4]
                 if j < 0 or found[j][1] >= high:
                     break
-                low, start = found[j][0], found[j][2]
+                low, _, start, _, lower = found[j]
                 del found[j:]
-            found.append((low, high, start, i + 1))
-        return [(start, end, high - low) for low, high, start, end in found]
+                j = lower
+            found.append((low, high, start, i + 1, j))
+        return [(start, end, high - low) for low, high, start, end, _ in found]
 
     def passages(self, text: str | None) -> tuple[list[tuple[int, int, float]], float]:
         """The segments that are heavier than chance explains, and what they weigh beyond it."""
@@ -101,7 +104,8 @@ class Model(NamedTuple):
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Probability that the text is toxic, and its significant passages."""
         found, evidence = self.passages(text)
-        return 1 / (1 + math.exp(-min(500.0, self.intercept + self.slope * evidence))), found
+        odds = max(-500.0, min(500.0, self.intercept + self.slope * evidence))
+        return 1 / (1 + math.exp(-odds)), found
 
 
 def _terms(text: str | None) -> set[str]:
@@ -139,7 +143,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
         docs.select("doc_id", "text")
         .where("text is not null")
         .join(F.broadcast(chosen), "doc_id")
-        .dropDuplicates(["text"])
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         .select("text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("aside"))
     )
     learnt = sample.where("not aside")
@@ -214,20 +219,29 @@ def _calibrated(model: Model, aside: DataFrame) -> Model:
 
 
 def _curve(evidence: list[float], toxic: list[int]) -> dict[str, float]:
-    """Logistic regression on one variable by Newton's method.
+    """Logistic regression on one variable by Newton's method, with steps that always improve it.
 
     Two invented documents, a clean one without evidence and a toxic one with plenty, keep the
-    slope positive and finite where the classes are few or do not overlap.
+    slope finite where the classes are few or do not overlap. More evidence never lowers a score.
     """
     x = np.minimum(np.array([*evidence, 0.0, 10.0]), 20.0)
     y = np.array([*toxic, 0, 1], dtype=float)
     inputs = np.stack([np.ones_like(x), x], axis=1)
+    prior = np.array([0.01, 0.1])
+
+    def misfit(at: np.ndarray) -> float:
+        odds = inputs @ at
+        return float(np.logaddexp(0, odds).sum() - y @ odds + prior @ at**2 / 2)
+
     at = np.array([-3.0, 0.5])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-inputs @ at))
-        curvature = inputs.T @ (inputs * (p * (1 - p))[:, None]) + np.diag([0.01, 0.1])
-        at = at + np.linalg.solve(curvature, inputs.T @ (y - p) - np.array([0.01, 0.1]) * at)
-    return {"intercept": float(at[0]), "slope": float(at[1])}
+        p = 1 / (1 + np.exp(-np.clip(inputs @ at, -500, 500)))
+        curvature = inputs.T @ (inputs * (p * (1 - p))[:, None]) + np.diag(prior)
+        step = np.linalg.solve(curvature, inputs.T @ (y - p) - prior * at)
+        while misfit(at + step) > misfit(at) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        at = at + step
+    return {"intercept": float(at[0]), "slope": max(0.0, float(at[1]))}
 
 
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

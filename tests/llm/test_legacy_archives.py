@@ -60,3 +60,11 @@ def test_cut_and_foreign_files_fail():
         list(arc_records(io.BytesIO(whole[:-20])))
     with pytest.raises(ValueError, match="version block"):
         list(arc_records(io.BytesIO(b"<html>\n")))
+
+
+def test_empty_archives_have_no_records(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "none.arc").write_bytes(b"")
+    (tmp_path / "arc" / "none.arc.gz").write_bytes(gzip.compress(b""))
+    assert list(arc_records(io.BytesIO(b""))) == []
+    assert convert(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).count() == 0
