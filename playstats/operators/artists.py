@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playstats.operators.components import components
 from playstats.operators.ordering import with_next
+from playstats.sources.scratch import stored
 
 #: Longest gap in seconds between two plays that follow each other.
 LONGEST_GAP = 1800
@@ -29,9 +30,10 @@ def resolve_artists(raw_scrobbles: DataFrame, raw_spotify: DataFrame) -> DataFra
     link for each.
     """
     named = F.col("artist_name").isNotNull()
-    api = raw_scrobbles.where(named).groupBy("artist_name", "artist_mbid").count()
+    # Both are small next to the plays, and read several times.
+    api = stored(raw_scrobbles.where(named).groupBy("artist_name", "artist_mbid").count())
     export = raw_spotify.where(named).groupBy("artist_name").count()
-    counts = (
+    counts = stored(
         api.select("artist_name", "count")
         .union(export)
         .groupBy("artist_name")
