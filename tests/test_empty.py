@@ -4,6 +4,8 @@ import pytest
 
 from playstats import schemas
 from playstats.operators import approx, dashboard, overlap, quality, race, sessions, summaries
+from playstats.operators import artists, panels
+from playstats.operators.overlap import merged_history
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +74,17 @@ def test_empty_kpis_values(empty):
 def test_empty_reconcile(empty):
     rows = quality.reconcile_marts(empty).collect()
     assert len(rows) == 5 and all(r["ok"] and r["expected"] == 0 for r in rows)
+
+
+def test_histories_artists_and_panels_without_plays(spark):
+    plays = spark.createDataFrame([], schemas.PLAYS)
+    raw = spark.createDataFrame([], schemas.RAW_SCROBBLES)
+    export = spark.createDataFrame([], schemas.RAW_SPOTIFY)
+    assert merged_history(plays).columns == schemas.PLAYS.fieldNames()
+    assert merged_history(plays).count() == 0
+    assert artists.resolve_artists(raw, export).count() == 0
+    assert artists.artist_transitions(raw).count() == 0
+    assert panels.artist_retention(plays).count() == 0
+    # Six headline numbers and the empty heatmap remain.
+    found = panels.dashboard_panels(plays).groupBy("panel").count().collect()
+    assert dict(map(tuple, found)) == {"kpis": 6, "weekday_hour_matrix": 168}
