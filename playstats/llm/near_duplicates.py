@@ -2,18 +2,20 @@
 
 Equal texts are one text from the start. Texts that agree in a band of their signatures share a
 bucket. In a few turns every text is compared with the closest of some members chosen at random,
-one per bucket, which connects large groups of copies with one comparison per text and turn. What
-is then still apart within a bucket is compared pair by pair, inside the join: first bits of the
-signatures, then shingles. Crowded buckets are parted by a second band first, so that texts that
-only share a common passage do not meet in all pairs.
+one per bucket, which connects large groups of copies with one comparison per text and turn. Buckets
+whose texts are then not all linked are cut into blocks of limited size, and two blocks at a time
+are searched for the missing links: first by bits of the signatures, then by shingles. Blocks of
+texts that are linked already never meet, and a search returns no more links than it has texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +33,8 @@ BANDS, ROWS = 23, 5
 BITS_APART = 50
 #: Turns in which every text is compared with one other.
 TURNS = 2
-#: Comparisons per member from which a bucket is parted before its members are compared.
-CROWD = 16
+#: Texts, and shingles of all texts, from which a bucket is cut into blocks.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 1_000_000
 
 
 def _word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -207,48 +209,122 @@ def _closest_of_some(rows: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _links_apart(rows: DataFrame, texts: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The parts, as links ``a, b``, of all near duplicates that share a bucket, but no part yet.
+def _links_apart(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The parts, as links ``a, b``, that connect all near duplicates which share a bucket."""
+    met = _in_blocks(rows).join(shingles, "key").select("search", "part", "size", "bits", "shingles")
+    searched = met.repartition("search").sortWithinPartitions("search")
+    return stored(searched.mapInArrow(_search, "a binary, b binary").distinct())
 
-    Rows without any partner of similar bits go first. The join of the others compares their
-    shingles, so it returns links only, not all pairs. A bucket with many pairs for its size is
-    parted by the texts' later bands first: similar texts share several.
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several parts, once for every ``search`` they take part in.
+
+    The largest part of a bucket and all its other rows are cut into blocks separately. A search
+    takes two blocks, at least one of them from the other rows. Small buckets are searched at once.
     """
-    apart = _apart(rows)
-    few = F.col("pairs") <= CROWD * F.col("n")
-    later = F.slice("bands", F.col("band") + 2, F.lit(BANDS))
-    parted = (
-        apart.where(~few)
-        .join(texts.select("key", "bands"), "key")
-        .select("key", "size", "bits", "part", "band", "bucket", F.posexplode(later).alias("next", "also"))
-        .withColumn("bucket", F.xxhash64("bucket", "next", "also"))
+    by_part = rows.groupBy("band", "bucket", "part").agg(
+        F.count("*").alias("n"), F.sum("size").alias("shingles")
     )
-    columns = ["band", "bucket", "key", "size", "bits", "part"]
-    met = stored(apart.where(few).select(columns).union(_apart(parted).select(columns)))
-    together = (F.col("band") == F.col("other_band")) & (F.col("bucket") == F.col("other_bucket"))
-    partner = together & (F.col("part") != F.col("other_part")) & _may_be_similar()
-    others = met.drop("key").toDF(*(f"other_{name}" for name in columns if name != "key"))
-    suspects = stored(met.join(others, partner, "left_semi"))
-    suspects, others = _two_sides(suspects.join(shingles, "key").drop("key"))
-    similar = _may_be_similar() & _similar("shingles", "other_shingles")
-    return stored(
-        suspects.join(others, together & (F.col("part") < F.col("other_part")) & similar)
-        .select(F.col("part").alias("a"), F.col("other_part").alias("b"))
-        .distinct()
+    main = F.max(F.struct("n", "shingles", "part"))
+    buckets = by_part.groupBy("band", "bucket").agg(
+        F.sum("n").alias("n"), F.sum("shingles").alias("shingles"), main.alias("main")
     )
 
+    def blocks(n: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int")
 
-def _apart(rows: DataFrame) -> DataFrame:
-    """The rows in buckets that hold several parts, with ``n`` members and ``pairs`` to compare."""
-    open_buckets = stored(
-        rows.groupBy("band", "bucket", "part")
-        .count()
-        .groupBy("band", "bucket")
-        .agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"))
-        .where("n * n > within")
-        .select("band", "bucket", "n", ((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs"))
+    rest = blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles"))
+    cut = buckets.where("n > main.n").select(
+        "band",
+        "bucket",
+        (blocks(F.col("n"), F.col("shingles")) == 1).alias("small"),
+        F.col("main.part").alias("main_part"),
+        blocks(F.col("main.n"), F.col("main.shingles")).alias("of_main"),
+        rest.alias("of_rest"),
+    )
+    place = F.xxhash64("key")
+    block = F.when(F.col("part") == F.col("main_part"), F.pmod(place, "of_main")).otherwise(
+        F.col("of_main") + F.pmod(place, "of_rest")
     )
-    return stored(rows.join(open_buckets, ["band", "bucket"]))
+    every = F.sequence(F.lit(0), F.col("of_main") + F.col("of_rest") - 1)
+    met = F.filter(every, lambda other: (other != block) & (F.greatest(other, block) >= F.col("of_main")))
+    pairs = F.transform(
+        met, lambda other: F.xxhash64("band", "bucket", F.least(other, block), F.greatest(other, block))
+    )
+    searches = F.when(F.col("small"), F.array(F.xxhash64("band", "bucket"))).otherwise(pairs)
+    return rows.join(stored(cut), ["band", "bucket"]).select(
+        "key", "part", "size", "bits", F.explode(searches).alias("search")
+    )
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the parts of near duplicates, from rows that are sorted by ``search``."""
+    open_rows: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        searches = batch.column("search").to_numpy()
+        before = open_rows[-1].column("search")[-1].as_py() if open_rows else searches[0]
+        starts = np.flatnonzero(np.diff(searches, prepend=before))
+        if len(starts):
+            yield _links_of([*open_rows, batch.slice(0, starts[-1])])
+            open_rows = []
+            batch = batch.slice(starts[-1])
+        open_rows.append(batch)
+    if open_rows:
+        yield _links_of(open_rows)
+
+
+def _links_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The links that whole searches find."""
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    columns = {name: rows.column(name).combine_chunks() for name in rows.column_names}
+    searches, sizes = columns["search"].to_numpy(), columns["size"].to_numpy()
+    bits = columns["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, 4)
+    shingles = columns["shingles"].flatten().to_numpy()
+    ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    part = columns["part"].dictionary_encode().indices.to_numpy()
+    cuts = np.r_[0, np.flatnonzero(np.diff(searches)) + 1, len(searches)]
+    links = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+        if j - i > 1:
+            a, b = links_between(part[i:j], sizes[i:j], bits[i:j], shingles[ends[i] : ends[j]])
+            links.append((a + i, b + i))
+    a, b = (np.concatenate(side) for side in zip(*links, strict=True))
+    return pa.RecordBatch.from_arrays([columns["part"].take(pa.array(x)) for x in (a, b)], ["a", "b"])
+
+
+def links_between(
+    part: np.ndarray, sizes: np.ndarray, bits: np.ndarray, shingles: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of near duplicates, as two arrays of positions, that connect all parts which have any.
+
+    ``shingles`` holds those of all texts in a row, ``sizes`` of each. A pair that other links
+    connect already is left out, so there are fewer links than texts.
+    """
+    part = part.copy()
+    starts = np.cumsum(sizes) - sizes
+    codes = None
+    links = []
+    for i in range(len(part) - 1):
+        later = slice(i + 1, None)
+        apart = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1)
+        least, most = np.minimum(sizes[later], sizes[i]), np.maximum(sizes[later], sizes[i])
+        near = (part[later] != part[i]) & (apart <= BITS_APART) & (100 * least >= SIMILARITY * most)
+        if not near.any():
+            continue
+        if codes is None:
+            values, codes = np.unique(shingles, return_inverse=True)
+        own = np.zeros(len(values), np.int32)
+        own[codes[starts[i] : starts[i] + sizes[i]]] = 1
+        common = np.add.reduceat(own[codes[starts[i + 1] :]], starts[later] - starts[i + 1])
+        near &= common * (100 + SIMILARITY) >= SIMILARITY * (sizes[later] + sizes[i])
+        for j in np.flatnonzero(near) + i + 1:
+            if part[j] != part[i]:
+                links.append((i, j))
+                part[part == part[j]] = part[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return a, b
 
 
 def _parts(buckets: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -260,7 +336,7 @@ def _parts(buckets: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
         if turn < TURNS:
             links = _similar_parts(_closest_of_some(rows, turn), shingles, others)
         else:
-            links = _links_apart(rows, texts, shingles)
+            links = _links_apart(rows, shingles)
         if not links.isEmpty():
             names = components(links).withColumnRenamed("key", "part")
             part = F.coalesce("component", "part").alias("part")

@@ -64,9 +64,9 @@ def made_up_texts():
     return list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("crowd", [nd.CROWD, 0])
-def test_classes_equal_brute_force(spark, monkeypatch, crowd):
-    monkeypatch.setattr(nd, "CROWD", crowd)
+@pytest.mark.parametrize("block", [nd.BLOCK_TEXTS, 3])
+def test_classes_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", block)
     rows = made_up_texts()
     found = nd.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
     assert len(found) == len(rows)
