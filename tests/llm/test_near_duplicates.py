@@ -44,6 +44,33 @@ def classes_by_brute_force(rows):
     return {rows[i][0]: ids[g] for i, g in enumerate(group)}
 
 
+def test_block_links_connect_what_brute_force_connects():
+    """Edited copies of one text, most pairs just under the threshold: parts equal brute force."""
+    rng = np.random.default_rng(11)
+    base = np.arange(100, dtype=np.int32)
+    sets = []
+    for i in range(150):
+        own = base.copy()
+        places = rng.choice(100, rng.integers(4, 16), replace=False)
+        own[places] = 1000 * (i + 1) + places
+        sets.append(own)
+    sizes = np.full(150, 100)
+    part = np.r_[np.zeros(20, int), np.arange(1, 131)]
+    a, b = nd.links_between(part, sizes, np.zeros((150, 4), np.uint64), np.concatenate(sets))
+    common = np.array([[len(np.intersect1d(x, y)) for y in sets] for x in sets])
+    similar = common * 180 >= 80 * 200
+
+    def joined(pairs):
+        names = part.copy()
+        for i, j in pairs:
+            names[names == names[j]] = names[i]
+        return len(set(names)), {frozenset(np.flatnonzero(names == n)) for n in names}
+
+    n, groups = joined(zip(a, b, strict=True))
+    assert groups == joined(np.argwhere(similar))[1] and 1 < n < 131
+    assert similar[a, b].all() and len(a) == 131 - n
+
+
 def made_up_texts():
     """Random words: groups of edited copies, a common passage, chains, empty and short texts."""
     rng = random.Random(3)
