@@ -3,12 +3,14 @@
 Passages are compared with each template by the Dice coefficient of their word pairs: twice the
 common pairs, divided by all pairs of both. A passage may begin and end at any word, so notices are
 found inside longer lines, across line breaks and in comment blocks. To reach the threshold, it must
-hold most pairs of the template. Few texts do, and only those are searched.
+hold most pairs of the template. This bounds the size of the templates that a text can match, and
+only texts that hold enough of a template's pairs are searched for it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
@@ -181,26 +183,30 @@ class Scanner:
         for name, notices in templates.items():
             for notice in notices:
                 pairs = word_pairs(notice)
-                for pair in pairs:
-                    if all(pair):
-                        self.holding[pair].append(len(self.notices))
                 # The first and the last word may match without a pair.
                 needed = max(1, ceil(least * len(pairs) / (2 - least) - 1e-9) - 2)
                 self.notices.append(Notice(name, len(_WORD.findall(notice.lower())), pairs, needed))
+        # By size, so that a text is compared only with the notices that are short enough for it.
+        self.notices.sort(key=lambda n: n.needed)
+        self.sizes = [n.needed for n in self.notices]
+        for i, notice in enumerate(self.notices):
+            for pair in filter(all, notice.pairs):
+                self.holding[pair].append(i)
         self.known = set(self.holding)
 
-    def match(self, passage: str) -> tuple[float, str] | None:
-        """The best similarity of the whole passage and its licence, if it reaches the threshold."""
-        pairs = word_pairs(passage)
-        found = [(2 * len(pairs & n.pairs) / (len(pairs) + len(n.pairs)), n.license) for n in self.notices]
-        best = max(found, default=(0.0, ""))
-        return best if best[0] >= self.least else None
-
     def possible(self, words: list[str]) -> list[Notice]:
         """The notices of which the text holds enough word pairs."""
         common = self.known.intersection(zip(words, words[1:], strict=False))
-        counts = Counter(chain.from_iterable(map(self.holding.__getitem__, common)))
-        return [self.notices[i] for i, n in counts.items() if n >= self.notices[i].needed]
+        fitting = bisect_right(self.sizes, len(common))
+        if not fitting:
+            return []
+        counts = Counter(
+            chain.from_iterable(
+                of if of[-1] < fitting else of[: bisect_left(of, fitting)]
+                for of in map(self.holding.__getitem__, common)
+            )
+        )
+        return [self.notices[i] for i, n in counts.items() if n >= self.sizes[i]]
 
     def passages(self, words: list[str], notice: Notice) -> Iterator[Found]:
         """Passages like the notice, the best one around every window that holds most of its pairs."""
