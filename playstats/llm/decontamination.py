@@ -4,6 +4,9 @@ The automaton holds every run of words of all items. Reading a document word by
 knows the longest run that ends at the current word and occurs in some item, so each document is
 read once, whatever the number of items. A run of at least ``WINDOW`` words, or a whole shorter
 item, is a hit.
+
+Of a large benchmark, only the items that share a window with some document go into automata. They
+are found by hashes of windows, in a filter of fixed size first and in a join then.
 """
 
 from __future__ import annotations
@@ -11,14 +14,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstats.llm.staging import stored
+
 #: Words in a row that count as a copy.
 WINDOW = 13
 #: Words of items held in one automaton; a longer list of items is searched in blocks.
 BLOCK_WORDS = 200_000
+#: Bits of the filter that rules out most windows of documents: 16 MiB.
+FILTER_BITS = 1 << 27
 #: A document is contaminated if at least this share of its words is hit.
 COVERAGE = 0.05
 
@@ -135,6 +143,69 @@ class Automaton:
         return spans, items
 
 
+def _window_hashes(text: list[bytes], size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    n = len(text) - size + 1
+    if n < 1:
+        return np.zeros(0, np.int64)
+    hashes = pd.util.hash_array(np.array(text, dtype=object))
+    runs = np.full(n, size, np.uint64)
+    for i in range(size):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + n]
+        runs ^= runs >> np.uint64(29)
+    return runs.view(np.int64)
+
+
+def _item_windows(text: Column, window: int) -> Column:
+    """The size and the hashes of an item's windows."""
+
+    @F.pandas_udf("size int, hashes array<long>")
+    def hashed(texts: pd.Series) -> pd.DataFrame:
+        found = [words(t) for t in texts]
+        sizes = [min(window, len(f)) for f in found]
+        rows = [np.unique(_window_hashes(f, s)) if s else [] for f, s in zip(found, sizes, strict=True)]
+        return pd.DataFrame({"size": sizes, "hashes": rows})
+
+    return hashed(text.cast("binary"))
+
+
+def _filter_of(hashes: DataFrame) -> np.ndarray:
+    """Bits that are set for every ``hash``, as bytes; their number does not grow with the rows."""
+    place = F.pmod("hash", F.lit(FILTER_BITS)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    found = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        found[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return found
+
+
+def occurring_items(
+    docs: DataFrame, items: DataFrame, *, text: str = "text", item_id: str = "item_id", window: int = WINDOW
+) -> DataFrame:
+    """The items that share a window with a document; hardly ever another one, never one less."""
+    key = F.xxhash64(item_id, "text")
+    hashed = items.select(key.alias("item"), _item_windows(F.col("text"), window).alias("w"))
+    windows = stored(hashed.select("item", "w.size", F.explode("w.hashes").alias("hash")))
+    sizes = [r["size"] for r in windows.select("size").distinct().collect()]
+    bits = docs.sparkSession.sparkContext.broadcast(_filter_of(windows))
+
+    @F.pandas_udf("array<long>")
+    def likely(texts: pd.Series) -> pd.Series:
+        rows = []
+        for content in texts:
+            found = words(content)
+            hashes = np.concatenate([np.zeros(0, np.int64), *(_window_hashes(found, s) for s in sizes)])
+            place = hashes % FILTER_BITS
+            rows.append(np.unique(hashes[bits.value[place >> 3] >> (place & 7) & 1 > 0]))
+        return pd.Series(rows)
+
+    met = docs.select(F.explode(likely(F.col(text).cast("binary"))).alias("hash")).distinct()
+    found = stored(windows.join(met, "hash", "left_semi").select("item").distinct())
+    return items.withColumn("item", key).join(found, "item", "left_semi").drop("item")
+
+
 def _blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, list[bytes]]]]:
     """The items, at most ``BLOCK_WORDS`` words at a time (a longer item is a block of its own)."""
     block, size = [], 0
@@ -197,6 +268,11 @@ def find_items(
     through; those named like an added one are replaced.
     """
     found = docs.drop("n_words", "n_hit", "spans", "items", "contaminated")
+    items = items.select(item_id, "text")
+    # A word and its separator take two bytes or more.
+    most_words = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if most_words > 2 * BLOCK_WORDS:
+        items = occurring_items(docs, items, text=text, item_id=item_id, window=window)
     names = []
     for i, block in enumerate(_blocks(items, item_id, "text")):
         names.append(f"__found_{i}")
@@ -235,4 +311,9 @@ def without_spans(found: DataFrame, text: str = "text") -> DataFrame:
             [t if t is None else cut(t, [(s["start"], s["end"]) for s in of]) for t, of in zip(texts, spans, strict=True)]
         )
 
-    return found.withColumn(text, remaining(F.col(text), F.col("spans")))
+    hit = F.size("spans") > 0
+    # Clean texts don't go through Python.
+    shorter = remaining(F.when(hit, F.col(text)), F.col("spans"))
+    return found.withColumn("__cut", shorter).withColumn(
+        text, F.when(hit, F.col("__cut")).otherwise(F.col(text))
+    ).drop("__cut")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,14 +133,48 @@ def ordered_rules(
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth.get(i, 0.0))]
 
 
+def first_rejection(text: str | None, rules: Sequence[Rule]) -> str | None:
+    """The name of the first rule that rejects the text; no later one runs."""
+    return _first_rejection(Text(text), rules)
+
+
+def _first_rejection(text: Text, rules: Sequence[Rule]) -> str | None:
+    return next((rule.name for rule in rules if rule.rejects(text)), None)
+
+
+def _rejected_by(rules: Sequence[Rule], text: str) -> Column:
+    @F.pandas_udf("string")
+    def rejected_by(texts: pd.Series) -> pd.Series:
+        return pd.Series([first_rejection(t, rules) for t in texts], dtype=object)
+
+    return rejected_by(F.col(text))
+
+
+def with_rejections(docs: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:
+    """Add ``rejected_by``: the first rule that rejects a document, NULL if none does.
+
+    Only the measures of the rules that run are worked out. Whole texts are read; NULL counts as an
+    empty text. Other columns pass through; one called ``rejected_by`` is replaced.
+    """
+    return docs.withColumn("rejected_by", _rejected_by(rules, text))
+
+
+def only_good(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that no rule rejects, with their columns; cheap and strict rules run first."""
+    rules = ordered_rules(docs.select(F.col(text).alias("text")))
+    return docs.where(_rejected_by(rules, text).isNull())
+
+
 _MEASURES = ("word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def with_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") -> DataFrame:
     """Add ``n_words``, four further measures and ``kept`` to every document.
 
-    The rules run in the given order until one rejects. Whole texts are read; NULL counts as an
-    empty text. Other columns pass through; those named like an added one are replaced.
+    For reports: all measures are worked out, also of documents that the first rule rejects. To
+    filter documents, :func:`only_good` does less. The rules run in the given order until one
+    rejects. Whole texts are read; NULL counts as an empty text. Other columns pass through; those
+    named like an added one are replaced.
     """
     fields = [T.StructField(n, T.LongType()) for n in ("n_words", *_MEASURES)]
 
@@ -149,7 +183,7 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
         rows = []
         for content in texts:
             t = Text(content)
-            kept = not any(rule.rejects(t) for rule in rules)
+            kept = _first_rejection(t, rules) is None
             rows.append((len(t.words), *(getattr(t, m) for m in _MEASURES), kept))
         return pd.DataFrame(rows, columns=["n_words", *_MEASURES, "kept"])
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstats.llm import decontamination
-from playstats.llm.decontamination import Automaton, cut, find_items, without_spans, words
+from playstats.llm.decontamination import Automaton, cut, find_items, occurring_items, without_spans, words
 
 
 def by_windows(text, items, window):
@@ -73,6 +73,23 @@ def test_documents_and_odd_rows(spark, monkeypatch, block):
     assert find_items(docs.where(F.lit(False)), items).count() == 0
 
 
+def test_only_occurring_items_are_searched(spark):
+    rng = random.Random(5)
+    item = {i: rng.choices("abcdefgh", k=rng.randint(0, 9)) for i in range(200)}
+    text = [rng.choices("abcdefghx", k=rng.randint(0, 60)) for _ in range(20)]
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in item.items()], "item_id int, text string")
+    docs = spark.createDataFrame([(" ".join(w),) for w in text] + [(None,)], "text string")
+
+    def occurs(words):
+        runs = [words[i : i + min(4, len(words))] for i in range(max(1, len(words) - 3))]
+        return any(run == t[j : j + len(run)] for run in runs for t in text for j in range(len(t) - len(run) + 1))
+
+    expected = {i for i, w in item.items() if w and occurs(w)}
+    assert 20 < len(expected) < 180
+    assert {r["item_id"] for r in occurring_items(docs, items, window=4).collect()} == expected
+    assert occurring_items(docs, items.where("false")).count() == 0
+
+
 def test_found_items_are_cut_out(spark):
     assert cut("Él, one two; three four!", [(1, 3), (2, 4)]) == "Él,  four!"
     item = " ".join(f"Word{i}," for i in range(20))

@@ -5,7 +5,16 @@ import re
 
 import pytest
 
-from playstats.llm.quality_rules import RULES, Rule, Text, ordered_rules, with_quality
+from playstats.llm.quality_rules import (
+    RULES,
+    Rule,
+    Text,
+    first_rejection,
+    only_good,
+    ordered_rules,
+    with_quality,
+    with_rejections,
+)
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -62,3 +71,32 @@ def test_rules_that_reject_most_per_second_come_first(spark):
     docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
     assert [r.name for r in ordered_rules(docs, rules)] == ["cheap, always", "slow, never"]
     assert len(ordered_rules(docs.where("false"), rules)) == 2
+
+
+def test_no_rule_runs_after_a_rejection(spark):
+    def costly(text):
+        if "short" in text.text:
+            raise AssertionError("the first rule has rejected this text")
+        return "bad" in text.text
+
+    rules = [Rule("cheap", lambda t: "short" in t.text), Rule("costly", costly)]
+    assert first_rejection("short and bad", rules) == "cheap"
+    docs = spark.createDataFrame([("short",), ("bad",), ("fine",), (None,)], "text string")
+    found = with_rejections(docs, rules).collect()
+    assert [r["rejected_by"] for r in found] == ["cheap", "costly", None, None]
+
+
+def test_measures_are_worked_out_only_for_rules_that_run():
+    text = Text("few words")
+    assert RULES[0].rejects(text)
+    assert set(vars(text)) == {"text", "words"}
+
+
+def test_good_documents_equal_the_reported_verdict(spark):
+    prose = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, prose), (2, "short"), (3, None), (4, prose + " " + prose), (None, prose), (1, prose)]
+    docs = spark.createDataFrame(rows, "rejected_by long, text string")
+    kept = with_quality(docs, RULES).where("kept").select("rejected_by", "text")
+    assert only_good(docs).columns == ["rejected_by", "text"]
+    assert sorted(only_good(docs).collect(), key=str) == sorted(kept.collect(), key=str)
+    assert only_good(docs.where("false")).count() == 0
