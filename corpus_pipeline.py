@@ -28,9 +28,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that benchmark items make up too much of."""
+    """Drop the documents that benchmark items make up too much of; cut items out of the others."""
     found = decontamination.find_items(docs, table(spark, root, "benchmark"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    clean = decontamination.without_spans(found.where(~F.col("contaminated")))
+    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
