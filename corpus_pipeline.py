@@ -29,7 +29,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that benchmark items make up too much of; cut items out of the others."""
-    found = decontamination.find_items(docs, table(spark, root, "benchmark"))
+    # Stored, so that every text is searched once, not again for the filter, and a task never keeps
+    # several Python processes busy, whose memory its executor would hold through later stages.
+    found = stored(decontamination.find_items(docs, table(spark, root, "benchmark")))
     clean = decontamination.without_spans(found.where(~F.col("contaminated")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -59,6 +59,13 @@ def test_run_places_every_copy_on_a_shard(spark, corpus):
     assert all(r["shard"] is not None for r in placed)
 
 
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_a_task_runs_one_python_process_at_most(spark, corpus, capsys, name, stage):
+    """Executors keep those processes, so several of them in a task take memory from all stages."""
+    stage(spark, spark.read.parquet(f"{corpus[0]}/documents.parquet"), corpus[0]).explain()
+    assert capsys.readouterr().out.count("EvalPython") <= 1
+
+
 def test_no_documents(spark, corpus):
     docs = spark.read.parquet(f"{corpus[0]}/documents.parquet").where("false")
     assert without_benchmark_items(spark, docs, corpus[0]).count() == 0
